@@ -109,18 +109,22 @@ def build_series(existing: DataFrame, registry: DataFrame, seasonal_codes: DataF
     return insert_if_absent(existing, members, ["series_code"], "series_id", ["series_code"])
 
 
-def date_members(rows: DataFrame) -> DataFrame:
-    """Distinct observed dates with the run order of the first run holding each."""
-    first = rows.groupBy("date").agg(F.min(F.struct("started_at", "run_id")).alias("_first"))
+def date_members(cells: DataFrame) -> DataFrame:
+    """Distinct dates of folded cells with the first run holding each date.
+
+    ``cells`` has date, first_at and first_run per cell (see ``fold_cells``);
+    the first run holding a date is the earliest first run of its cells.
+    """
+    first = cells.groupBy("date").agg(F.min(F.struct("first_at", "first_run")).alias("_first"))
     attrs = calendar_attributes("date")
     return first.select(
         F.col("date").alias("date_full"),
         *[v.alias(k) for k, v in attrs.items()],
-        F.col("_first.started_at").alias("_first_at"),
-        F.col("_first.run_id").alias("_first_run"))
+        F.col("_first.first_at").alias("_first_at"),
+        F.col("_first.first_run").alias("_first_run"))
 
 
-def extend_dates(existing: DataFrame, rows: DataFrame) -> DataFrame:
+def extend_dates(existing: DataFrame, cells: DataFrame) -> DataFrame:
     """Add one calendar row per observed date not yet present; gaps stay unfilled.
 
     New ids follow the order in which a run-by-run load would have met the
@@ -128,7 +132,7 @@ def extend_dates(existing: DataFrame, rows: DataFrame) -> DataFrame:
     days of months, so the calendar is bounded by the span in months and is
     numbered with one window.
     """
-    return insert_if_absent(existing, date_members(rows), ["date_full"], "date_id",
+    return insert_if_absent(existing, date_members(cells), ["date_full"], "date_id",
                             ["_first_at", "_first_run", "date_full"], bounded=True)
 
 

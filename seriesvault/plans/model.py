@@ -74,9 +74,10 @@ class HistoryModel:
     """
 
     def __init__(self, inputs: Inputs, rows: DataFrame | None = None,
-                 code_dims: CodeDimensions | None = None):
+                 code_dims: CodeDimensions | None = None, folded: DataFrame | None = None):
         self.inputs = inputs
         self._rows = rows
+        self._folded = folded
         self.code_dims = code_dims or CodeDimensions(inputs)
 
     @cached_property
@@ -97,11 +98,17 @@ class HistoryModel:
 
     @cached_property
     def folded(self) -> DataFrame:
+        """One row per cell: series, date, data, first_at, first_run, last_at, last_run.
+
+        Given directly when the fold was maintained elsewhere (by a stream).
+        """
+        if self._folded is not None:
+            return self._folded
         return fold_cells(self.rows)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dims.extend_dates(dims.empty(self.inputs.spark, schemas.DIM_DATE), self.rows)
+        return dims.extend_dates(dims.empty(self.inputs.spark, schemas.DIM_DATE), self.folded)
 
     @cached_property
     def fact(self) -> DataFrame:
