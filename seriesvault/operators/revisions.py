@@ -27,10 +27,10 @@ DEFAULT_BUCKET_SECONDS = 86_400
 def fold_cells(rows: DataFrame) -> DataFrame:
     """One row per cell: latest value (even NULL), first and last holding run.
 
-    ``rows`` has series, date, data, started_at, run_id, batch_id, line_no.
-    Output: series, date, data, first_at, first_run, last_at, last_run.
+    ``rows`` has series, date, data, started_at, run_id, batch_id, line_no,
+    earliness. Output: series, date, data, first_at, first_run, last_at, last_run.
     """
-    order = F.struct("started_at", "run_id", "batch_id", "line_no")
+    order = F.struct("started_at", "run_id", "batch_id", "line_no", "earliness")
     agg = rows.groupBy("series", "date").agg(
         F.max_by("data", order).alias("data"),
         F.min(F.struct("started_at", "run_id")).alias("_first"),

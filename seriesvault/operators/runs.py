@@ -2,7 +2,8 @@
 
 Run order is (started_at, run_id). A *cell* is a (series, date) pair. A run's
 value for a cell is the value of its delivered row with the greatest
-(batch_id, line_no); redelivered copies carry the same value.
+(batch_id, line_no); among redelivered copies of that row the earliest
+delivery counts, so a late redelivery never overrides the original.
 
 All per-cell reductions here are aggregations, never windows, so Spark
 combines rows map-side before the shuffle and a hot series (one key holding a
@@ -17,6 +18,13 @@ from pyspark.sql import functions as F
 from seriesvault.functions.columns import nan_to_null
 
 RUN_ORDER = ["started_at", "run_id"]
+# Position of a delivered row within its run, last wins: (batch_id, line_no,
+# earliness), where earliness = -retrieved_at favours the first delivery.
+ROW_ORDER = ["batch_id", "line_no", "earliness"]
+
+
+def earliness(retrieved_at: str = "retrieved_at"):
+    return (-F.unix_micros(F.col(retrieved_at))).alias("earliness")
 
 
 def complete_runs(load_runs: DataFrame) -> DataFrame:
@@ -26,18 +34,18 @@ def complete_runs(load_runs: DataFrame) -> DataFrame:
 def staged_rows(observations: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Observation rows of complete runs, with the run's started_at; NaN as NULL.
 
-    Columns: run_id, batch_id, line_no, series, date, data, started_at.
+    Columns: run_id, batch_id, line_no, series, date, data, started_at, earliness.
     """
     runs = complete_runs(load_runs).select("run_id", "started_at")
     return (observations.select("run_id", "batch_id", "line_no", "series", "date",
-                                nan_to_null("data").alias("data"))
+                                nan_to_null("data").alias("data"), earliness())
             .join(runs, "run_id"))
 
 
 def run_cells(rows: DataFrame) -> DataFrame:
     """Each run's value per cell: (run_id, started_at, series, date, data)."""
     return (rows.groupBy("run_id", "started_at", "series", "date")
-            .agg(F.max_by("data", F.struct("batch_id", "line_no")).alias("data")))
+            .agg(F.max_by("data", F.struct(*ROW_ORDER)).alias("data")))
 
 
 def latest_runs(runs: DataFrame, group_cols: list[str]) -> DataFrame:

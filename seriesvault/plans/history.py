@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesvault.functions.columns import nan_to_null
 from seriesvault.operators.revisions import collapse_staging as collapse
 from seriesvault.operators.revisions import revision_log as log_of
-from seriesvault.operators.runs import complete_runs, runs_with_rows
+from seriesvault.operators.runs import complete_runs, earliness, runs_with_rows
 from seriesvault.plans.model import HistoryModel
 from seriesvault.plans.warehouse import Warehouse
 from seriesvault.session import new_work_dir
@@ -54,7 +54,7 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 def collapse_staging(spark: SparkSession, root: str) -> DataFrame:
     """All complete staged runs as one staging, one value per cell, last one winning."""
     rows = HistoryModel(Inputs(spark, root)).rows
-    return collapse(rows, ["started_at", "run_id", "batch_id", "line_no"])
+    return collapse(rows, ["started_at", "run_id", "batch_id", "line_no", "earliness"])
 
 
 def vintage_values(spark: SparkSession, root: str) -> DataFrame:
@@ -102,7 +102,7 @@ AS_OF = dt.datetime(2025, 6, 30, tzinfo=dt.timezone.utc)
 def snapshot_as_of(rows: DataFrame, as_of) -> DataFrame:
     """Each cell's value from the last complete run started by ``as_of``."""
     before = rows.where(F.col("started_at") <= F.lit(as_of))
-    order = F.struct("started_at", "run_id", "batch_id", "line_no")
+    order = F.struct("started_at", "run_id", "batch_id", "line_no", "earliness")
     agg = before.groupBy("series", "date").agg(F.max_by(F.struct("data", "run_id"), order).alias("_v"))
     return agg.select("series", "date", F.col("_v.data").alias("data"),
                       F.col("_v.run_id").alias("run_id"))
@@ -128,8 +128,8 @@ def revised_between_loads(spark: SparkSession, root: str) -> DataFrame:
                           .when(F.col("started_at") == F.col("_t1"), "old"))
               .where(F.col("_load").isNotNull()).select("run_id", "prefix", "_load"))
     rows = obs.select("run_id", "batch_id", "line_no", "series", "date",
-                      nan_to_null("data").alias("data")).join(picked, "run_id")
-    order = F.struct("run_id", "batch_id", "line_no")
+                      nan_to_null("data").alias("data"), earliness()).join(picked, "run_id")
+    order = F.struct("run_id", "batch_id", "line_no", "earliness")
     per_load = rows.groupBy("prefix", "series", "date").agg(
         F.max_by(F.when(F.col("_load") == "old", F.col("data")),
                  F.when(F.col("_load") == "old", order)).alias("old_data"),

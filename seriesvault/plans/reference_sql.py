@@ -6,17 +6,19 @@ them with DuckDB and compare with the Spark jobs. They are written for
 clarity, not speed: windows over whole tables, no skew handling.
 """
 
-# Complete runs, their staged rows (NaN as NULL), and each run's value per cell.
+# Complete runs, their staged rows (NaN as NULL), and each run's value per cell:
+# the row with the greatest (batch_id, line_no), the earliest delivery among copies.
 _STAGED = """
 runs AS (SELECT run_id, prefix, kind, started_at FROM load_runs WHERE status = 'complete'),
 staged AS (
   SELECT o.run_id, o.batch_id, o.line_no, o.series, o.date,
-         CASE WHEN isnan(o.data) THEN NULL ELSE o.data END AS data, r.started_at
+         CASE WHEN isnan(o.data) THEN NULL ELSE o.data END AS data, r.started_at,
+         -epoch_us(o.retrieved_at) AS earliness
   FROM observations o JOIN runs r USING (run_id)),
 vint AS (
   SELECT run_id, started_at, series, date, data FROM (
     SELECT *, row_number() OVER (PARTITION BY run_id, series, date
-                                 ORDER BY batch_id DESC, line_no DESC) AS rn
+                                 ORDER BY batch_id DESC, line_no DESC, earliness DESC) AS rn
     FROM staged) WHERE rn = 1),
 pairs AS (
   SELECT *, lag(run_id) OVER w AS prev_run_id, lag(data) OVER w AS prev_data
@@ -113,6 +115,59 @@ SELECT run_id, started_at, series, date, data FROM vint
 
 COLLAPSE_STAGING_SQL = f"""
 WITH {_STAGED}
-SELECT series, date, arg_max_null(data, (started_at, run_id, batch_id, line_no)) AS data
+SELECT series, date, arg_max_null(data, (started_at, run_id, batch_id, line_no, earliness)) AS data
 FROM staged GROUP BY series, date
 """
+
+BUILD_DIMENSIONS_SQL = f"""
+WITH {_DIMS},
+sl AS (SELECT prefix, seasonal_code, arg_min(seasonal_text, (seasonal_text IS NOT NULL, seasonal_text)) AS seasonal_desc
+       FROM seasonal_codes GROUP BY ALL),
+ml AS (SELECT prefix, measure_code, arg_min(measure_text, (measure_text IS NOT NULL, measure_text)) AS measure_text
+       FROM measure_codes GROUP BY ALL),
+kl AS (SELECT prefix, sector_code, arg_min(sector_text, (sector_text IS NOT NULL, sector_text)) AS sector_text
+       FROM sector_codes GROUP BY ALL
+       UNION ALL
+       SELECT prefix, 'none', 'default no sector' FROM reg
+       WHERE prefix NOT IN (SELECT prefix FROM sector_codes))
+SELECT s.series_id, s.series_code, s.prefix, r.prefix_long, r.prefix_desc, s.seasonal_code,
+       sl.seasonal_desc, s.area_code, s.sector_code, kl.sector_text, s.measure_code, ml.measure_text
+FROM dim_series s JOIN reg r USING (prefix)
+LEFT JOIN sl USING (prefix, seasonal_code)
+LEFT JOIN ml USING (prefix, measure_code)
+LEFT JOIN kl USING (prefix, sector_code)
+"""
+
+SERIES_UNIVERSE_SQL = f"""
+WITH {_DIMS},
+rs AS (SELECT *, dense_rank() OVER (PARTITION BY prefix ORDER BY seasonal_code) - 1 AS s FROM sc),
+rm AS (SELECT *, dense_rank() OVER (PARTITION BY prefix ORDER BY measure_code) - 1 AS m,
+              count(*) OVER (PARTITION BY prefix) AS nm FROM mc),
+rk AS (SELECT *, dense_rank() OVER (PARTITION BY prefix ORDER BY part) - 1 AS k,
+              count(*) OVER (PARTITION BY prefix) AS nk FROM kc),
+ra AS (SELECT *, dense_rank() OVER (PARTITION BY prefix ORDER BY area_code) - 1 AS a,
+              count(*) OVER (PARTITION BY prefix) AS na FROM ac)
+SELECT rs.prefix, rs.prefix || seasonal_code || area_code || part || measure_code AS series_code,
+       (((s * nm + m) * nk + k) * na + a)::BIGINT AS ordinal, seasonal_code, area_code,
+       CASE WHEN part = '' THEN NULL ELSE sector_code END AS sector_code, measure_code
+FROM rs JOIN rm USING (prefix) JOIN rk USING (prefix) JOIN ra USING (prefix)
+"""
+
+DIM_AREA_BUILD_SQL = """
+SELECT row_number() OVER (ORDER BY prefix, area_code, area_text) AS area_id,
+       area_type_code, area_code, area_text, state, state_id, area_fips_id, prefix
+FROM (SELECT *, row_number() OVER (
+               PARTITION BY prefix, area_code, area_text
+               ORDER BY area_type_code NULLS FIRST, state NULLS FIRST, state_id NULLS FIRST,
+                        area_fips_id NULLS FIRST) AS rn
+      FROM area_codes)
+WHERE rn = 1
+"""
+
+DATE_DIMENSION_SQL = f"""
+WITH {_STAGED},
+firsts AS (SELECT date, min((started_at, run_id)) AS f FROM staged GROUP BY date)
+SELECT row_number() OVER (ORDER BY f, date) AS date_id, date AS date_full,
+       year(date)::INT AS year, month(date)::INT AS month, monthname(date) AS month_name
+FROM firsts
+"""

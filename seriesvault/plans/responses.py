@@ -25,7 +25,8 @@ from seriesvault.sources.tables import Inputs
 # Access key of the stored demo responses' source; it must never be copied out.
 ACCESS_KEYS = ["zz-demo-key-0000-not-real-7c41"]
 
-_ROW_COLUMNS = ["run_id", "batch_id", "line_no", "series", "date", "data", "started_at"]
+_ROW_COLUMNS = ["run_id", "batch_id", "line_no", "series", "date", "data", "started_at",
+                "earliness"]
 
 
 def decode_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +57,9 @@ def decoded_rows(inputs: Inputs, runs: DataFrame) -> DataFrame:
     """
     parsed = resp.parse_responses(inputs.responses.join(
         runs.select("run_id", "started_at"), "run_id"))
+    parsed = parsed.withColumn("earliness", -F.unix_micros("requested_at"))
     points = resp.decode_points(parsed, keep=("run_id", "batch_id", "started_at",
-                                              "start_year", "end_year"))
+                                              "start_year", "end_year", "earliness"))
     return points.withColumnRenamed("position", "line_no")
 
 
@@ -157,7 +159,7 @@ def lookup_code_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def _newest_staging(i: Inputs) -> DataFrame:
     rows = complete_response_rows(i)
-    return collapse_staging(rows, ["started_at", "run_id", "batch_id", "line_no"])
+    return collapse_staging(rows, ["started_at", "run_id", "batch_id", "line_no", "earliness"])
 
 
 def _detect(spark: SparkSession, root: str, null_safe: bool) -> DataFrame:
