@@ -151,13 +151,22 @@ def relabelled_codes(spark: SparkSession, root: str) -> DataFrame:
     return relabelled(long_code_list(Inputs(spark, root), ("measure", "sector", "area")))
 
 
+def _repeats(inputs: Inputs, kind: str) -> DataFrame:
+    """(list, prefix, code, label, _n): the most times any full row of it repeats."""
+    code, label = CODE_LISTS[kind]
+    rows = inputs.code_list(kind)
+    per_row = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_c"))
+    return per_row.groupBy("prefix", F.col(code).alias("code"), F.col(label).alias("label")).agg(
+        F.max("_c").alias("_n")).select(F.lit(kind).alias("list"), "prefix", "code", "label", "_n")
+
+
 def code_list_problems(inputs: Inputs) -> DataFrame:
     """Every rule each listed code breaks, one row per (list, prefix, code, label, problem)."""
     codes = long_code_list(inputs)
     registry = inputs.registry.select("prefix")
     width = F.create_map(*[x for k, (w, _) in CODE_RULES.items() for x in (F.lit(k), F.lit(w))])
     digits = F.create_map(*[x for k, (_, d) in CODE_RULES.items() for x in (F.lit(k), F.lit(d))])
-    copies = codes.groupBy("list", "prefix", "code", "label").agg(F.count(F.lit(1)).alias("_n"))
+    copies = reduce(DataFrame.unionByName, [_repeats(inputs, kind) for kind in CODE_RULES])
     labels = (codes.select("list", "prefix", "code", "label").distinct()
               .groupBy("list", "prefix", "code").agg(F.count(F.lit(1)).alias("_nl")))
     known = registry.withColumn("_known", F.lit(True))

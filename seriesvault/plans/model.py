@@ -74,10 +74,12 @@ class HistoryModel:
     """
 
     def __init__(self, inputs: Inputs, rows: DataFrame | None = None,
-                 code_dims: CodeDimensions | None = None, folded: DataFrame | None = None):
+                 code_dims: CodeDimensions | None = None, folded: DataFrame | None = None,
+                 cells: DataFrame | None = None):
         self.inputs = inputs
         self._rows = rows
         self._folded = folded
+        self._cells = cells
         self.code_dims = code_dims or CodeDimensions(inputs)
 
     @cached_property
@@ -88,7 +90,9 @@ class HistoryModel:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """Each run's value per (series, date)."""
+        """Each run's value per (series, date); given directly when kept by a stream."""
+        if self._cells is not None:
+            return self._cells
         return run_cells(self.rows)
 
     @cached_property

@@ -69,8 +69,10 @@ def complete_response_rows(inputs: Inputs) -> DataFrame:
     return decoded_rows(inputs, runs).select(*_ROW_COLUMNS)
 
 
-def _union_model(inputs: Inputs, extra: DataFrame) -> HistoryModel:
-    base = HistoryModel(inputs)
+def _union_model(inputs: Inputs, extra: DataFrame,
+                 base: HistoryModel | None = None) -> HistoryModel:
+    """The history of ``base`` (staged observations by default) plus ``extra`` rows."""
+    base = base or HistoryModel(inputs)
     return HistoryModel(inputs, base.rows.select(*_ROW_COLUMNS).unionByName(extra),
                         code_dims=base.code_dims)
 
@@ -199,7 +201,7 @@ def _write_refresh(wh: Warehouse, model: HistoryModel, fact: DataFrame, run: int
 def _refresh(spark: SparkSession, root: str, wh: Warehouse, stop_before_fact: bool = False):
     i = Inputs(spark, root)
     prior = HistoryModel(i)
-    model = _union_model(i, complete_response_rows(i))
+    model = _union_model(i, complete_response_rows(i), base=prior)
     run = wh.next_run()
     parsed = resp.parse_responses(i.responses.join(
         complete_runs(i.load_runs).select("run_id"), "run_id"))

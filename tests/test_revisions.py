@@ -12,7 +12,8 @@ from tests.conftest import utc
 
 D = dt.datetime(2024, 1, 1)
 T1, T2 = utc(2024, 2, 1), utc(2024, 3, 1)
-ROW = "run_id long, batch_id long, line_no int, series string, date timestamp_ntz, data double, started_at timestamp"
+ROW = ("run_id long, batch_id long, line_no int, series string, date timestamp_ntz, data double, "
+       "started_at timestamp, earliness long")
 
 
 def _fact(spark):
@@ -52,8 +53,10 @@ def test_detect_revisions_default_and_null_safe(spark):
 
 
 def test_fold_takes_last_run_even_null_and_first_time(spark):
-    rows = [(1, 0, 0, "s", D, 1.0, T1), (2, 0, 0, "s", D, None, T2),
-            (2, 0, 1, "t", D, 3.0, T2), (2, 0, 0, "t", D, 2.0, T2)]
+    rows = [(1, 0, 0, "s", D, 1.0, T1, 0), (2, 0, 0, "s", D, None, T2, 0),
+            (2, 0, 1, "t", D, 3.0, T2, -5), (2, 0, 0, "t", D, 2.0, T2, 0),
+            # A late redelivery (smaller earliness) of t's last row with another value.
+            (2, 0, 1, "t", D, 9.0, T2, -9)]
     out = {r.series: r for r in fold_cells(spark.createDataFrame(rows, ROW)).collect()}
     assert out["s"].data is None and out["s"].first_run == 1
     assert out["t"].data == 3.0
