@@ -171,3 +171,37 @@ SELECT row_number() OVER (ORDER BY f, date) AS date_id, date AS date_full,
        year(date)::INT AS year, month(date)::INT AS month, monthname(date) AS month_name
 FROM firsts
 """
+
+FIRST_VS_LATEST_SQL = f"""
+WITH {_STAGED},
+chg AS (SELECT *, prev_run_id IS NOT NULL AND data IS DISTINCT FROM prev_data AS changed FROM pairs)
+SELECT series, date,
+       arg_min_null(data, (started_at, run_id)) AS first_data, min(started_at) AS first_at,
+       arg_max_null(data, (started_at, run_id)) AS latest_data, max(started_at) AS latest_at,
+       count(*) AS runs, count(*) FILTER (WHERE changed) AS changes,
+       max(started_at) FILTER (WHERE changed) AS last_change_at,
+       arg_max_null(data, (started_at, run_id)) - arg_min_null(data, (started_at, run_id)) AS total_change
+FROM chg GROUP BY series, date
+"""
+
+VINTAGE_SUMMARY_SQL = f"""
+WITH {_STAGED},
+per_run AS (
+  SELECT run_id, count(*) AS cells, count(*) FILTER (WHERE prev_run_id IS NULL) AS new_cells,
+         count(*) FILTER (WHERE prev_run_id IS NOT NULL AND data IS DISTINCT FROM prev_data) AS changed_cells,
+         count(*) FILTER (WHERE data IS NULL) AS missing
+  FROM pairs GROUP BY run_id),
+staged_rows AS (SELECT run_id, count(*) AS rows FROM staged GROUP BY run_id)
+SELECT r.run_id, r.prefix, r.kind, r.started_at, s.rows, p.cells, p.new_cells, p.changed_cells,
+       p.cells - p.new_cells - p.changed_cells AS unchanged_cells, p.missing
+FROM runs r JOIN staged_rows s USING (run_id) JOIN per_run p USING (run_id)
+"""
+
+NULL_TRANSITIONS_SQL = f"""
+WITH {_STAGED}
+SELECT series, date, run_id, prev_run_id,
+       CASE WHEN data IS NULL THEN 'to_null' ELSE 'from_null' END AS kind,
+       prev_data AS old_data, data AS new_data, started_at AS revised_at
+FROM pairs
+WHERE prev_run_id IS NOT NULL AND (data IS NULL) <> (prev_data IS NULL)
+"""
