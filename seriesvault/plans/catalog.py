@@ -104,7 +104,6 @@ def write_dimensions(wh: Warehouse, inputs: Inputs) -> None:
 def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Build series, area, measure and sector dimensions; return the series dimension."""
     wh = Warehouse(spark, new_work_dir(spark, "dimensions"))
-    wh.init()
     write_dimensions(wh, Inputs(spark, root))
     return wh.read("dim_series")
 
@@ -112,7 +111,6 @@ def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def extend_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Build over datasets EH and UA, then over all: existing ids never change."""
     wh = Warehouse(spark, new_work_dir(spark, "extend"))
-    wh.init()
     first = _RestrictedInputs(spark, root, ["EH", "UA"])
     write_dimensions(wh, first)
     write_dimensions(wh, Inputs(spark, root))

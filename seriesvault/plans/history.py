@@ -31,7 +31,6 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
     """
     model = HistoryModel(Inputs(spark, root))
     wh = Warehouse(spark, new_work_dir(spark, "history"))
-    wh.init()
     run = wh.next_run()
     for name, df in model.code_dims.tables().items():
         wh.write(name, df, run)

@@ -205,3 +205,378 @@ SELECT series, date, run_id, prev_run_id,
 FROM pairs
 WHERE prev_run_id IS NOT NULL AND (data IS NULL) <> (prev_data IS NULL)
 """
+
+# ---- Code lists -----------------------------------------------------------
+
+REGISTRY_SCAN_SQL = "SELECT prefix, prefix_desc, prefix_long FROM datasets"
+
+CODE_LIST_SCAN_SQL = """
+SELECT 'seasonal' AS list, prefix, seasonal_code AS code, seasonal_text AS label FROM seasonal_codes
+UNION ALL SELECT 'measure', prefix, measure_code, measure_text FROM measure_codes
+UNION ALL SELECT 'sector', prefix, sector_code, sector_text FROM sector_codes
+UNION ALL SELECT 'area', prefix, area_code, area_text FROM area_codes
+"""
+
+DIM_MEASURE_BUILD_SQL = """
+SELECT row_number() OVER (ORDER BY prefix, measure_code, measure_text NULLS FIRST) AS measure_id,
+       measure_code, measure_text, prefix
+FROM (SELECT DISTINCT measure_code, measure_text, prefix FROM measure_codes)
+"""
+
+DIM_SECTOR_BUILD_SQL = """
+SELECT row_number() OVER (ORDER BY prefix, sector_code, sector_text NULLS FIRST) AS sector_id,
+       sector_code, sector_text, prefix
+FROM (SELECT DISTINCT sector_code, sector_text, prefix FROM sector_codes
+      UNION ALL
+      SELECT 'none', 'default no sector', prefix FROM datasets
+      WHERE prefix NOT IN (SELECT prefix FROM sector_codes))
+"""
+
+RELABELLED_CODES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM (
+    SELECT 'measure' AS list, prefix, measure_code AS code, measure_text AS label FROM measure_codes
+    UNION ALL SELECT 'sector', prefix, sector_code, sector_text FROM sector_codes
+    UNION ALL SELECT 'area', prefix, area_code, area_text FROM area_codes))
+SELECT list, prefix, code, count(*)::INT AS n_labels,
+       list_sort(list(label), 'ASC', 'NULLS FIRST') AS labels
+FROM c GROUP BY ALL HAVING count(*) > 1
+"""
+
+REQUEST_PLAN_SQL = f"""
+WITH {_DIMS}
+SELECT r.prefix, coalesce(n, 0)::BIGINT AS series_count,
+       ceil(coalesce(n, 0) / 50)::BIGINT AS requests,
+       (ceil(coalesce(n, 0) / 50) * 5)::BIGINT AS min_seconds
+FROM reg r LEFT JOIN (SELECT prefix, count(*) AS n FROM dim_series GROUP BY prefix) USING (prefix)
+"""
+
+UNKNOWN_SERIES_SQL = f"""
+WITH {_DIMS}
+SELECT series, count(*) AS rows, count(DISTINCT run_id) AS runs, min(date) AS first_date,
+       max(date) AS last_date
+FROM observations WHERE series NOT IN (SELECT series_code FROM dim_series)
+GROUP BY series
+"""
+
+# ---- Responses ------------------------------------------------------------
+
+_FAILED = "(error IS NOT NULL OR payload IS NULL OR NOT json_valid(payload))"
+
+DECODE_RESPONSES_SQL = """
+WITH good AS (
+  SELECT run_id, batch_id, payload FROM responses
+  WHERE error IS NULL AND payload IS NOT NULL AND json_valid(payload)),
+pts AS (
+  SELECT run_id, batch_id, flatten(list_transform(
+      from_json(payload, '{"series":[{"id":"VARCHAR","points":[{"year":"INTEGER","month":"INTEGER","value":"VARCHAR","note":"VARCHAR"}]}]}').series,
+      lambda s: list_transform(s.points, lambda p: {'series': s.id, 'year': p.year,
+                                                    'month': p.month, 'value': trim(p.value),
+                                                    'note': p.note}))) AS l
+  FROM good),
+idx AS (SELECT run_id, batch_id, l, unnest(range(len(l))) AS i FROM pts)
+SELECT run_id, batch_id, i::INT AS position, l[i + 1].series AS series,
+       make_timestamp(l[i + 1].year, l[i + 1].month, 1, 0, 0, 0) AS date,
+       CASE WHEN regexp_full_match(l[i + 1].value, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+            THEN l[i + 1].value::DOUBLE END AS data,
+       l[i + 1].note AS footnote
+FROM idx
+"""
+
+DEAD_LETTERS_SQL = f"""
+SELECT prefix, run_id, batch_id, unnest(series) AS series, start_year, end_year,
+       CASE WHEN error IS NOT NULL THEN 'error' ELSE 'malformed' END AS reason,
+       replace(error, 'zz-demo-key-0000-not-real-7c41', '***') AS error
+FROM responses WHERE {_FAILED}
+"""
+
+# ---- Quality --------------------------------------------------------------
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT run_id, batch_id, line_no, any_value(series) AS series, any_value(date) AS date,
+       count(*) AS copies, min(retrieved_at) AS first_retrieved_at,
+       max(retrieved_at) AS last_retrieved_at,
+       ((epoch_us(max(retrieved_at)) - epoch_us(min(retrieved_at))) // 1000000)::BIGINT AS delay_seconds
+FROM observations GROUP BY run_id, batch_id, line_no HAVING count(*) > 1
+"""
+
+LATE_ROWS_SQL = """
+SELECT o.run_id, o.batch_id, o.line_no, o.series, o.date, o.retrieved_at, r.finished_at,
+       ((epoch_us(o.retrieved_at) - epoch_us(r.finished_at)) // 1000000)::BIGINT AS delay_seconds
+FROM observations o JOIN load_runs r USING (run_id)
+WHERE r.finished_at IS NOT NULL AND o.retrieved_at > r.finished_at
+"""
+
+RUN_HEALTH_SQL = f"""
+WITH o AS (SELECT run_id, count(*) AS obs_rows, count(DISTINCT batch_id) AS obs_batches,
+                  count(*) FILTER (WHERE data IS NULL OR isnan(data)) AS missing_values
+           FROM observations GROUP BY run_id),
+r AS (SELECT run_id, count(*) AS resp_batches, count(*) FILTER (WHERE {_FAILED}) AS failed_batches
+      FROM responses GROUP BY run_id)
+SELECT l.run_id, l.prefix, l.kind, l.status, coalesce(obs_rows, 0) AS obs_rows,
+       coalesce(obs_batches, 0) AS obs_batches, coalesce(resp_batches, 0) AS resp_batches,
+       coalesce(failed_batches, 0) AS failed_batches, coalesce(missing_values, 0) AS missing_values
+FROM load_runs l LEFT JOIN o USING (run_id) LEFT JOIN r USING (run_id)
+"""
+
+PUBLICATION_LAG_SQL = f"""
+WITH {_STAGED}
+SELECT prefix, date, first_published_at,
+       floor((epoch_us(first_published_at) - epoch_us(date)) / 86400000000)::INT AS lag_days
+FROM (SELECT substr(series, 1, 2) AS prefix, date, min(started_at) AS first_published_at
+      FROM staged WHERE data IS NOT NULL GROUP BY 1, 2)
+"""
+
+AS_OF_SNAPSHOT_SQL = f"""
+WITH {_STAGED}
+SELECT series, date,
+       arg_max_null(data, (started_at, run_id, batch_id, line_no, earliness)) AS data,
+       arg_max_null(run_id, (started_at, run_id, batch_id, line_no, earliness)) AS run_id
+FROM staged WHERE started_at <= TIMESTAMPTZ '2025-06-30 00:00:00+00'
+GROUP BY series, date
+"""
+
+# ---- Fact analytics -------------------------------------------------------
+
+MONTHLY_CHANGE_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}
+SELECT f.series, f.date, f.data, p.data AS prev_data, f.data - p.data AS change,
+       CASE WHEN p.data <> 0 THEN 100.0 * (f.data - p.data) / p.data END AS pct_change
+FROM fact f LEFT JOIN fact p ON p.series = f.series AND p.date = f.date - INTERVAL 1 MONTH
+"""
+
+YEARLY_CHANGE_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}
+SELECT f.series, f.date, f.data, p.data AS year_ago_data, f.data - p.data AS change,
+       CASE WHEN p.data <> 0 THEN 100.0 * (f.data - p.data) / p.data END AS pct_change
+FROM fact f LEFT JOIN fact p ON p.series = f.series AND p.date = f.date - INTERVAL 12 MONTH
+"""
+
+ANNUAL_AVERAGES_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}
+SELECT series, year(date)::INT AS year, count(data)::INT AS months,
+       CASE WHEN count(data) = 12 THEN avg(data) END AS average
+FROM fact GROUP BY ALL
+"""
+
+LATEST_VALUES_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}
+SELECT series, max(date) AS date, arg_max(data, date) AS data,
+       arg_max(retrieval_date, date) AS retrieval_date
+FROM fact WHERE data IS NOT NULL GROUP BY series
+"""
+
+SERIES_GAPS_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT},
+spans AS (SELECT series, min(date) AS lo, max(date) AS hi FROM fact WHERE data IS NOT NULL GROUP BY series),
+months AS (SELECT series, unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS date FROM spans)
+SELECT m.series, m.date, CASE WHEN f.fact_id IS NULL THEN 'absent' ELSE 'null' END AS kind
+FROM months m LEFT JOIN fact f ON f.series = m.series AND f.date = m.date
+WHERE f.fact_id IS NULL OR f.data IS NULL
+"""
+
+MOVING_AVERAGE_3M_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}
+SELECT f.series, f.date, f.data,
+       CASE WHEN f.data IS NOT NULL AND a.data IS NOT NULL AND b.data IS NOT NULL
+            THEN (f.data + a.data + b.data) / 3 END AS avg_3m
+FROM fact f
+LEFT JOIN fact a ON a.series = f.series AND a.date = f.date - INTERVAL 1 MONTH
+LEFT JOIN fact b ON b.series = f.series AND b.date = f.date - INTERVAL 2 MONTH
+"""
+
+# ---- Series coverage and extension ---------------------------------------
+
+EXTEND_DIMENSIONS_SQL = f"""
+WITH {_DIMS},
+s AS (SELECT series_code, prefix, sector_code, measure_code FROM dim_series),
+first_build AS (SELECT row_number() OVER (ORDER BY series_code) AS series_id, *
+                FROM s WHERE prefix IN ('EH', 'UA')),
+later AS (SELECT (SELECT count(*) FROM first_build) + row_number() OVER (ORDER BY series_code)
+                 AS series_id, *
+          FROM s WHERE prefix NOT IN ('EH', 'UA'))
+SELECT series_id, series_code, prefix, sector_code, measure_code FROM first_build
+UNION ALL
+SELECT series_id, series_code, prefix, sector_code, measure_code FROM later
+"""
+
+_UNOBSERVED = """
+unobserved AS (
+  SELECT series_code, prefix, series_id FROM dim_series
+  WHERE series_code NOT IN (SELECT series FROM staged WHERE data IS NOT NULL))
+"""
+
+UNOBSERVED_SERIES_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_UNOBSERVED}
+SELECT * FROM unobserved
+"""
+
+UNIVERSE_COVERAGE_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_UNOBSERVED},
+u AS (SELECT prefix, count(*) AS n FROM dim_series GROUP BY prefix),
+m AS (SELECT prefix, count(*) AS n FROM unobserved GROUP BY prefix)
+SELECT r.prefix, coalesce(u.n, 0) AS universe, coalesce(u.n, 0) - coalesce(m.n, 0) AS observed,
+       CASE WHEN coalesce(u.n, 0) > 0 THEN (u.n - coalesce(m.n, 0)) / u.n END AS share
+FROM reg r LEFT JOIN u USING (prefix) LEFT JOIN m USING (prefix)
+"""
+
+# ---- Revisions ------------------------------------------------------------
+
+REVISED_BETWEEN_LOADS_SQL = """
+WITH full_runs AS (
+  SELECT run_id, prefix, started_at FROM load_runs
+  WHERE status = 'complete' AND kind = 'full' AND run_id IN (SELECT run_id FROM observations)),
+t2 AS (SELECT prefix, max(started_at) AS t2 FROM full_runs GROUP BY prefix),
+t1 AS (SELECT f.prefix, max(f.started_at) AS t1 FROM full_runs f JOIN t2 USING (prefix)
+       WHERE f.started_at < t2.t2 GROUP BY f.prefix),
+picked AS (SELECT f.run_id, f.prefix,
+                  CASE WHEN f.started_at = t2.t2 THEN 'new' ELSE 'old' END AS load
+           FROM full_runs f JOIN t2 USING (prefix) JOIN t1 USING (prefix)
+           WHERE f.started_at IN (t1.t1, t2.t2)),
+rows AS (SELECT p.prefix, p.load, o.series, o.date,
+                CASE WHEN isnan(o.data) THEN NULL ELSE o.data END AS data,
+                (o.run_id, o.batch_id, o.line_no, -epoch_us(o.retrieved_at)) AS ord
+         FROM observations o JOIN picked p USING (run_id)),
+vals AS (SELECT prefix, series, date,
+                arg_max_null(data, ord) FILTER (WHERE load = 'old') AS old_data,
+                arg_max_null(data, ord) FILTER (WHERE load = 'new') AS new_data
+         FROM rows GROUP BY ALL)
+SELECT prefix, series, date, old_data, new_data, new_data - old_data AS change
+FROM vals WHERE old_data IS NOT NULL AND new_data IS NOT NULL AND old_data <> new_data
+"""
+
+_LOG = """
+log AS (SELECT series, date, run_id, prev_run_id, prev_data AS old_data, data AS new_data,
+               data - prev_data AS change, started_at AS revised_at
+        FROM pairs WHERE prev_run_id IS NOT NULL AND data IS DISTINCT FROM prev_data)
+"""
+
+REVISION_STATS_BY_MEASURE_SQL = f"""
+WITH {_STAGED}, {_LOG}
+SELECT substr(series, 1, 2) AS prefix, right(series, 2) AS measure_code, count(*) AS revisions,
+       avg(abs(change)) AS mean_abs_change,
+       avg(CASE WHEN old_data <> 0 THEN abs(change) / abs(old_data) END) AS mean_abs_rel_change
+FROM log WHERE old_data IS NOT NULL AND new_data IS NOT NULL GROUP BY 1, 2
+"""
+
+REVISION_STATS_BY_AREA_SQL = f"""
+WITH {_STAGED}, {_LOG},
+cells AS (SELECT v.series, v.date, count(l.run_id) AS changes
+          FROM (SELECT DISTINCT series, date FROM vint) v
+          LEFT JOIN log l USING (series, date) GROUP BY 1, 2)
+SELECT substr(series, 1, 2) AS prefix, substr(series, 4, 7) AS area_code, count(*) AS cells,
+       count(*) FILTER (WHERE changes > 0) AS revised_cells,
+       count(*) FILTER (WHERE changes > 0) / count(*) AS revised_share
+FROM cells GROUP BY 1, 2
+"""
+
+# ---- Fact analytics by code parts -----------------------------------------
+
+_EMPLOYEES = """
+emp AS (SELECT * FROM fact WHERE series_id IS NOT NULL AND substr(series, 1, 2) = 'EH'
+        AND right(series, 2) = '01' AND data IS NOT NULL AND substr(series, 4, 7) <> '0000000')
+"""
+
+SECTOR_TOTALS_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}, {_EMPLOYEES}
+SELECT substr(series, 11, 8) AS sector_code, date, sum(data) AS total, count(*) AS areas
+FROM emp GROUP BY 1, 2
+"""
+
+TOP_GROWTH_AREAS_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}, {_EMPLOYEES},
+a AS (SELECT substr(series, 4, 7) AS area_code, date, data FROM emp
+      WHERE substr(series, 11, 8) = '00000000'),
+l AS (SELECT max(date) AS l FROM a),
+g AS (SELECT c.area_code, c.date, c.data, p.data AS year_ago_data,
+             100.0 * (c.data - p.data) / p.data AS pct_change
+      FROM a c JOIN l ON c.date = l.l
+      JOIN a p ON p.area_code = c.area_code AND p.date = l.l - INTERVAL 12 MONTH
+      WHERE p.data <> 0)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY pct_change DESC, area_code)::INT AS rank, area_code, date,
+         data, year_ago_data, pct_change FROM g)
+WHERE rank <= 10
+"""
+
+IMPLIED_SEASONAL_FACTORS_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT},
+w AS (SELECT series, date, data FROM fact WHERE substr(series, 1, 2) = 'WH' AND data IS NOT NULL)
+SELECT u.series AS series_u, s.series AS series_s, u.date, u.data / s.data AS factor
+FROM w u JOIN w s ON s.series = substr(u.series, 1, 2) || 'S' || substr(u.series, 4)
+                 AND s.date = u.date
+WHERE substr(u.series, 3, 1) = 'U' AND s.data <> 0
+"""
+
+SERIES_CATALOGUE_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT},
+labels AS ({BUILD_DIMENSIONS_SQL.replace(f"WITH {_DIMS},", "WITH", 1)}),
+cov AS (SELECT series, count(*) AS months, min(date) AS first_date, max(date) AS last_date
+        FROM fact WHERE data IS NOT NULL GROUP BY series),
+rev AS (SELECT series, count(*) AS revisions FROM pairs
+        WHERE prev_data IS NOT NULL AND data IS NOT NULL AND prev_data <> data GROUP BY series)
+SELECT l.series_id, l.series_code, l.prefix, l.sector_text, l.measure_text,
+       coalesce(cov.months, 0) AS months, cov.first_date, cov.last_date,
+       coalesce(rev.revisions, 0) AS revisions
+FROM labels l LEFT JOIN cov ON cov.series = l.series_code LEFT JOIN rev ON rev.series = l.series_code
+"""
+
+# ---- Staging and quarantine -----------------------------------------------
+
+YEAR_WINDOW_SQL = """
+SELECT run_id, batch_id, line_no, series, date,
+       CASE WHEN isnan(data) THEN NULL ELSE data END AS data, footnote, retrieved_at
+FROM observations WHERE year(date) BETWEEN 2014 AND 2024
+"""
+
+LOAD_STAGING_SQL = """
+WITH cand AS (SELECT run_id, started_at FROM load_runs
+              WHERE prefix = 'EH' AND kind = 'full' AND status = 'complete'
+              AND run_id IN (SELECT run_id FROM observations)),
+picked AS (SELECT * FROM cand WHERE started_at = (SELECT max(started_at) FROM cand))
+SELECT row_number() OVER (ORDER BY o.run_id, o.batch_id, o.line_no, o.retrieved_at) AS incubator_id,
+       o.series, CASE WHEN isnan(o.data) THEN NULL ELSE o.data END AS data, o.date,
+       p.started_at AS retrieval_date
+FROM observations o JOIN picked p USING (run_id)
+"""
+
+QUARANTINE_OBSERVATIONS_SQL = f"""
+WITH {_DIMS},
+o AS (SELECT *, row_number() OVER (PARTITION BY run_id, batch_id, line_no ORDER BY retrieved_at)
+              AS copy_no FROM observations),
+c AS (SELECT o.*, r.status, r.start_year, r.end_year,
+             o.series IN (SELECT series_code FROM dim_series) AS known
+      FROM o LEFT JOIN load_runs r USING (run_id)),
+q AS (SELECT *, CASE WHEN status IS NULL OR status <> 'complete' THEN 'run_not_complete'
+                     WHEN copy_no > 1 THEN 'repeat'
+                     WHEN year(date) NOT BETWEEN start_year AND end_year THEN 'outside_window'
+                     WHEN NOT known THEN 'unknown_series' END AS reason FROM c)
+SELECT run_id, batch_id, line_no, series, date, retrieved_at, reason FROM q WHERE reason IS NOT NULL
+"""
+
+STREAM_DEDUPE_DELIVERIES_SQL = """
+SELECT run_id, batch_id, line_no, series, date,
+       CASE WHEN isnan(data) THEN NULL ELSE data END AS data, footnote, retrieved_at
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id, batch_id, line_no ORDER BY retrieved_at) AS rn
+      FROM observations) WHERE rn = 1
+"""
+
+FIRST_SEEN_VALUES_SQL = f"""
+WITH {_STAGED},
+s AS (SELECT o.series, o.date, CASE WHEN isnan(o.data) THEN NULL ELSE o.data END AS data,
+             o.retrieved_at, o.run_id
+      FROM observations o WHERE o.run_id IN (SELECT run_id FROM runs))
+SELECT series, date, data, min(retrieved_at) AS first_seen_at,
+       min_by(run_id, (retrieved_at, run_id)) AS run_id
+FROM s GROUP BY series, date, data
+"""
+
+WRITE_CLUSTERED_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}
+SELECT * FROM fact WHERE series >= 'EHU01' AND series < 'EHU02'
+"""
+
+STREAM_REFRESH_SQL = LOAD_HISTORY_SQL
+
+WRITE_JDBC_SQL = f"""
+SELECT * FROM ({DIM_MEASURE_BUILD_SQL}) UNION ALL SELECT * FROM ({DIM_MEASURE_BUILD_SQL})
+"""

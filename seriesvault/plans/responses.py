@@ -217,7 +217,6 @@ def refresh_latest(spark: SparkSession, root: str) -> DataFrame:
     the previous maximum.
     """
     wh = Warehouse(spark, new_work_dir(spark, "refresh"))
-    wh.init()
     _refresh(spark, root, wh)
     return wh.read("fact")
 
@@ -229,7 +228,6 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
     committed) and the rerun replaces it, so each revision is archived once.
     """
     wh = Warehouse(spark, new_work_dir(spark, "restart"))
-    wh.init()
     try:
         _refresh(spark, root, wh, stop_before_fact=True)
     except InterruptedError:
@@ -247,7 +245,6 @@ def run_dataset(spark: SparkSession, root: str, prefix: str = "UA", start_year:
     years = validate_years(start_year, end_year, today)
     i = Inputs(spark, root)
     wh = Warehouse(spark, new_work_dir(spark, "run"))
-    wh.init()
     run = wh.next_run()
     staged = _stage(wh, i, prefix, run, years)
     model = _union_model(i, staged.select(*_ROW_COLUMNS))

@@ -13,6 +13,9 @@ same plan reads destroys it. So every write goes to a new version folder,
   orphaned archive folder.
 * Dimensions are insert-only, so their newest complete version is always
   safe to read.
+* A table that was never written reads as empty with its fixed schema, so
+  jobs need not create empty tables first; :meth:`Warehouse.init` does that
+  when a warehouse should exist before its first load.
 
 This assumes a single writer per warehouse.
 """
