@@ -580,3 +580,164 @@ STREAM_REFRESH_SQL = LOAD_HISTORY_SQL
 WRITE_JDBC_SQL = f"""
 SELECT * FROM ({DIM_MEASURE_BUILD_SQL}) UNION ALL SELECT * FROM ({DIM_MEASURE_BUILD_SQL})
 """
+
+# ---- Decoded responses folded with the staged history ---------------------
+
+_DECODED = """
+dec_all AS (
+  SELECT r.run_id, r.batch_id, r.prefix, r.start_year, r.end_year, r.requested_at,
+         flatten(list_transform(
+           from_json(r.payload, '{"series":[{"id":"VARCHAR","points":[{"year":"INTEGER","month":"INTEGER","value":"VARCHAR","note":"VARCHAR"}]}]}').series,
+           lambda s: list_transform(s.points, lambda p: {'series': s.id, 'year': p.year,
+                                                         'month': p.month, 'value': trim(p.value)}))) AS l
+  FROM responses r
+  WHERE r.error IS NULL AND r.payload IS NOT NULL AND json_valid(r.payload)),
+dec_pts AS (
+  SELECT d.*, unnest(range(len(l))) AS i FROM dec_all d),
+decoded AS (
+  SELECT run_id, batch_id, prefix, start_year, end_year, -epoch_us(requested_at) AS earliness,
+         i::INT AS position, l[i + 1].series AS series, l[i + 1].year AS year,
+         make_timestamp(l[i + 1].year, l[i + 1].month, 1, 0, 0, 0) AS date,
+         CASE WHEN regexp_full_match(l[i + 1].value, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+              THEN l[i + 1].value::DOUBLE END AS data
+  FROM dec_pts),
+dec_complete AS (
+  SELECT d.*, r.started_at FROM decoded d JOIN runs r USING (run_id))
+"""
+
+
+def _fold(rows: str, sfx: str) -> str:
+    """CTEs folding the rows CTE ``rows`` (staged-row columns) into a fact ``fact{sfx}``."""
+    return f"""
+vint{sfx} AS (
+  SELECT run_id, started_at, series, date, data FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, series, date
+                                 ORDER BY batch_id DESC, line_no DESC, earliness DESC) AS rn
+    FROM {rows}) WHERE rn = 1),
+pairs{sfx} AS (
+  SELECT *, lag(run_id) OVER w AS prev_run_id, lag(data) OVER w AS prev_data
+  FROM vint{sfx} WINDOW w AS (PARTITION BY series, date ORDER BY started_at, run_id)),
+dim_date{sfx} AS (
+  SELECT row_number() OVER (ORDER BY first_at, first_run, date) AS date_id, date AS date_full
+  FROM (SELECT date, started_at AS first_at, run_id AS first_run FROM (
+          SELECT date, started_at, run_id,
+                 row_number() OVER (PARTITION BY date ORDER BY started_at, run_id) AS rn
+          FROM {rows}) WHERE rn = 1)),
+cell{sfx} AS (
+  SELECT series, date, arg_max_null(data, (started_at, run_id)) AS data,
+         min(started_at) AS first_at, min_by(run_id, (started_at, run_id)) AS first_run
+  FROM vint{sfx} GROUP BY series, date),
+keyed{sfx} AS (
+  SELECT c.*, k.series_id, k.area_id, k.sector_id, k.measure_id, d.date_id
+  FROM cell{sfx} c LEFT JOIN keymap k ON c.series = k.series_code
+  LEFT JOIN dim_date{sfx} d ON c.date = d.date_full),
+fact{sfx} AS (
+  SELECT row_number() OVER (ORDER BY first_at, first_run, series, date) AS fact_id,
+         series, data, date, series_id, area_id, sector_id, measure_id, date_id,
+         first_at AS retrieval_date
+  FROM keyed{sfx})
+"""
+
+
+_UNION_ROWS = """
+union_rows AS (
+  SELECT run_id, batch_id, line_no, series, date, data, started_at, earliness FROM staged
+  UNION ALL
+  SELECT run_id, batch_id, position, series, date, data, started_at, earliness FROM dec_complete)
+"""
+
+_NEWEST_STAGING = """
+stg AS (SELECT series, date,
+               arg_max_null(data, (started_at, run_id, batch_id, position, earliness)) AS new_data
+        FROM dec_complete GROUP BY series, date)
+"""
+
+LOOKUP_SERIES_DATE_KEYS_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}, {_DECODED}
+SELECT d.run_id, d.batch_id, d.position, d.series, d.date, d.data, s.series_id, dd.date_id
+FROM decoded d LEFT JOIN dim_series s ON d.series = s.series_code
+LEFT JOIN dim_date dd ON d.date = dd.date_full
+"""
+
+LOOKUP_CODE_KEYS_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_DECODED}
+SELECT d.run_id, d.batch_id, d.position, d.series, k.series_id, k.area_id, k.measure_id, k.sector_id
+FROM decoded d LEFT JOIN keymap k ON d.series = k.series_code
+"""
+
+DETECT_REVISIONS_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}, {_DECODED}, {_NEWEST_STAGING}
+SELECT f.fact_id, f.series, f.data, f.date, f.retrieval_date, s.new_data
+FROM fact f JOIN stg s ON f.series = s.series AND f.date = s.date
+WHERE f.data IS NOT NULL AND s.new_data IS NOT NULL AND f.data <> s.new_data
+"""
+
+DETECT_REVISIONS_NULL_SAFE_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}, {_DECODED}, {_NEWEST_STAGING}
+SELECT f.fact_id, f.series, f.data, f.date, f.retrieval_date, s.new_data
+FROM fact f JOIN stg s ON f.series = s.series AND f.date = s.date
+WHERE f.data IS DISTINCT FROM s.new_data
+"""
+
+UPSERT_FACT_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}, {_DECODED}, {_NEWEST_STAGING},
+kept AS (SELECT f.fact_id, f.series, f.date,
+                CASE WHEN s.series IS NULL THEN f.data ELSE s.new_data END AS data,
+                f.retrieval_date
+         FROM fact f LEFT JOIN stg s ON f.series = s.series AND f.date = s.date),
+added AS (SELECT (SELECT max(fact_id) FROM fact) + row_number() OVER (ORDER BY series, date) AS fact_id,
+                 series, date, new_data AS data,
+                 (SELECT max(started_at) FROM dec_complete) AS retrieval_date
+          FROM stg s WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.series = s.series AND f.date = s.date))
+SELECT * FROM kept UNION ALL SELECT * FROM added
+"""
+
+EXTRACT_DATASET_SQL = f"""
+WITH {_STAGED}, {_DECODED},
+cand AS (SELECT run_id, started_at FROM runs
+         WHERE prefix = 'WH' AND run_id IN (SELECT run_id FROM responses)),
+picked AS (SELECT * FROM cand WHERE started_at = (SELECT max(started_at) FROM cand))
+SELECT row_number() OVER (ORDER BY d.run_id, d.batch_id, d.series, d.date) AS incubator_id,
+       d.run_id, d.series, d.data, d.date, p.started_at AS retrieval_date
+FROM decoded d JOIN picked p USING (run_id)
+WHERE d.year BETWEEN d.start_year AND d.end_year
+"""
+
+REFRESH_LATEST_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_FACT}, {_DECODED}, {_UNION_ROWS}, {_fold("union_rows", "_u")},
+old AS (SELECT u.* EXCLUDE (fact_id), f.fact_id FROM fact_u u JOIN fact f USING (series, date)),
+new AS (SELECT u.* EXCLUDE (fact_id), (SELECT max(fact_id) FROM fact)
+               + row_number() OVER (ORDER BY k.first_at, k.first_run, u.series, u.date) AS fact_id
+        FROM fact_u u JOIN keyed_u k USING (series, date)
+        WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.series = u.series AND f.date = u.date))
+SELECT fact_id, series, data, date, series_id, area_id, sector_id, measure_id, date_id, retrieval_date
+FROM old UNION ALL
+SELECT fact_id, series, data, date, series_id, area_id, sector_id, measure_id, date_id, retrieval_date
+FROM new
+"""
+
+REFRESH_RESTART_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_DECODED}, {_UNION_ROWS}, {_fold("union_rows", "_u")}
+SELECT row_number() OVER (ORDER BY p.started_at, p.run_id, p.series, p.date) AS archive_id,
+       p.series, p.prev_data AS data, p.date, f.series_id, f.area_id, f.sector_id,
+       f.measure_id, f.date_id, f.retrieval_date, p.started_at AS archivedate
+FROM pairs_u p JOIN fact_u f USING (series, date)
+WHERE p.prev_data IS NOT NULL AND p.data IS NOT NULL AND p.prev_data <> p.data
+"""
+
+RUN_DATASET_SQL = f"""
+WITH {_STAGED}, {_DIMS}, {_DECODED},
+cand AS (SELECT run_id, started_at FROM runs
+         WHERE prefix = 'UA' AND run_id IN (SELECT run_id FROM responses)),
+picked AS (SELECT * FROM cand WHERE started_at = (SELECT max(started_at) FROM cand)),
+ua_rows AS (
+  SELECT d.run_id, d.batch_id, d.position AS line_no, d.series, d.date, d.data, p.started_at,
+         d.earliness
+  FROM decoded d JOIN picked p USING (run_id)
+  WHERE d.year BETWEEN d.start_year AND d.end_year AND d.year BETWEEN 2025 AND 2026),
+run_rows AS (
+  SELECT run_id, batch_id, line_no, series, date, data, started_at, earliness FROM staged
+  UNION ALL SELECT * FROM ua_rows),
+{_fold("run_rows", "_r")}
+SELECT * FROM fact_r
+"""
