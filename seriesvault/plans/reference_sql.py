@@ -741,3 +741,100 @@ run_rows AS (
 {_fold("run_rows", "_r")}
 SELECT * FROM fact_r
 """
+
+# ---- Batches, validation and initialisation -------------------------------
+
+BATCH_SERIES_SQL = f"""
+WITH u AS ({SERIES_UNIVERSE_SQL.strip()})
+SELECT prefix, (ordinal // 50)::BIGINT AS batch_id, list(series_code ORDER BY ordinal) AS series
+FROM u GROUP BY 1, 2
+"""
+
+RETRY_BATCHES_SQL = f"""
+WITH d AS (SELECT DISTINCT prefix, s AS series FROM (
+             SELECT prefix, unnest(series) AS s FROM responses WHERE {_FAILED})),
+r AS (SELECT prefix, series, row_number() OVER (PARTITION BY prefix ORDER BY series) - 1 AS o FROM d)
+SELECT prefix, (o // 50)::BIGINT AS batch_id, list(series ORDER BY o) AS series FROM r GROUP BY 1, 2
+"""
+
+RESUME_EXTRACT_SQL = f"""
+WITH u AS ({SERIES_UNIVERSE_SQL.strip()}),
+rr AS (SELECT run_id, prefix, status, started_at FROM load_runs
+       WHERE run_id IN (SELECT run_id FROM responses)),
+last AS (SELECT prefix, arg_max(status, (started_at, run_id)) AS status FROM rr GROUP BY prefix),
+req AS (SELECT DISTINCT prefix, s FROM (
+          SELECT prefix, unnest(series) AS s FROM responses
+          WHERE run_id IN (SELECT run_id FROM rr WHERE status = 'stopped'))),
+rem AS (SELECT u.prefix, u.series_code, u.ordinal FROM u
+        WHERE u.prefix IN (SELECT prefix FROM last WHERE status = 'stopped')
+          AND NOT EXISTS (SELECT 1 FROM req WHERE req.prefix = u.prefix AND req.s = u.series_code)),
+r AS (SELECT *, row_number() OVER (PARTITION BY prefix ORDER BY ordinal) - 1 AS o FROM rem)
+SELECT prefix, (o // 50)::BIGINT AS batch_id, list(series_code ORDER BY o) AS series
+FROM r GROUP BY 1, 2
+"""
+
+DECOMPOSE_SERIES_SQL = f"""
+WITH {_DIMS},
+hs AS (SELECT prefix, prefix IN (SELECT prefix FROM sector_codes) AS has FROM reg),
+s AS (SELECT DISTINCT series FROM observations),
+j AS (SELECT s.series, hs.prefix, hs.has,
+             length(s.series) = 12 + CASE WHEN hs.has THEN 8 ELSE 0 END AS fits
+      FROM s LEFT JOIN hs ON substr(s.series, 1, 2) = hs.prefix)
+SELECT series, prefix,
+       CASE WHEN fits THEN substr(series, 3, 1) END AS seasonal_code,
+       CASE WHEN fits THEN substr(series, 4, 7) END AS area_code,
+       CASE WHEN fits AND has THEN substr(series, 11, 8) END AS sector_code,
+       CASE WHEN fits THEN substr(series, 11 + CASE WHEN has THEN 8 ELSE 0 END, 2) END AS measure_code,
+       series IN (SELECT series_code FROM dim_series) AS known
+FROM j
+"""
+
+VALIDATE_CODE_LISTS_SQL = f"""
+WITH codes AS ({CODE_LIST_SCAN_SQL.strip()}),
+rules AS (SELECT * FROM (VALUES ('seasonal', 1, false), ('measure', 2, true), ('sector', 8, true),
+                                ('area', 7, true)) t(list, w, d)),
+rep AS (
+  SELECT 'seasonal' AS list, prefix, seasonal_code AS code, seasonal_text AS label, max(c) AS n
+  FROM (SELECT *, count(*) OVER (PARTITION BY prefix, seasonal_code, seasonal_text) AS c
+        FROM seasonal_codes) GROUP BY ALL
+  UNION ALL
+  SELECT 'measure', prefix, measure_code, measure_text, max(c)
+  FROM (SELECT *, count(*) OVER (PARTITION BY prefix, measure_code, measure_text) AS c
+        FROM measure_codes) GROUP BY ALL
+  UNION ALL
+  SELECT 'sector', prefix, sector_code, sector_text, max(c)
+  FROM (SELECT *, count(*) OVER (PARTITION BY prefix, sector_code, sector_text) AS c
+        FROM sector_codes) GROUP BY ALL
+  UNION ALL
+  SELECT 'area', prefix, area_code, area_text, max(c)
+  FROM (SELECT *, count(*) OVER (PARTITION BY prefix, area_type_code, area_code, area_text, state,
+                                               state_id, area_fips_id) AS c
+        FROM area_codes) GROUP BY ALL),
+nl AS (SELECT list, prefix, code, count(*) AS nl
+       FROM (SELECT DISTINCT list, prefix, code, label FROM codes) GROUP BY ALL),
+chk AS (SELECT rep.*, nl.nl, rules.w, rules.d, rep.prefix IN (SELECT prefix FROM datasets) AS known
+        FROM rep JOIN nl USING (list, prefix, code) JOIN rules USING (list)),
+probs AS (
+  SELECT list, prefix, code, label, 'width' AS problem FROM chk WHERE length(code) <> w
+  UNION ALL SELECT list, prefix, code, label, 'not_digits' FROM chk
+            WHERE d AND NOT regexp_full_match(code, '[0-9]*')
+  UNION ALL SELECT list, prefix, code, label, 'null_label' FROM chk WHERE label IS NULL
+  UNION ALL SELECT list, prefix, code, label, 'padded_label' FROM chk
+            WHERE regexp_matches(label, '^\\s|\\s$')
+  UNION ALL SELECT list, prefix, code, label, 'repeated' FROM chk WHERE n > 1
+  UNION ALL SELECT list, prefix, code, label, 'relabelled' FROM chk WHERE nl > 1
+  UNION ALL SELECT list, prefix, code, label, 'unknown_prefix' FROM chk WHERE NOT known
+  UNION ALL
+  SELECT l.list, d.prefix, NULL, NULL, 'missing_list'
+  FROM datasets d CROSS JOIN (VALUES ('seasonal'), ('measure'), ('area')) l(list)
+  WHERE NOT EXISTS (SELECT 1 FROM codes c WHERE c.list = l.list AND c.prefix = d.prefix))
+SELECT DISTINCT * FROM probs
+"""
+
+INIT_WAREHOUSE_SQL = f"""
+SELECT t AS table_name,
+       (CASE WHEN t = 'dim_area' THEN (SELECT count(*) FROM ({DIM_AREA_BUILD_SQL.strip()})) ELSE 0 END)::BIGINT
+         AS row_count
+FROM (VALUES ('dim_series'), ('dim_measure'), ('dim_area'), ('dim_sector'), ('dim_date'),
+             ('staging'), ('fact'), ('archive')) v(t)
+"""
