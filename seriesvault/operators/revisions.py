@@ -42,6 +42,24 @@ def fold_cells(rows: DataFrame) -> DataFrame:
                       F.col("_last.run_id").alias("last_run"))
 
 
+def fold_vintages(cells: DataFrame) -> DataFrame:
+    """As :func:`fold_cells`, from each run's per-cell values (see ``run_cells``).
+
+    A run's value for a cell is already its last row's value, so the fold
+    only orders runs. Cheaper than folding raw rows when the per-run values
+    are materialised anyway.
+    """
+    order = F.struct("started_at", "run_id")
+    agg = cells.groupBy("series", "date").agg(
+        F.max_by("data", order).alias("data"),
+        F.min(order).alias("_first"), F.max(order).alias("_last"))
+    return agg.select("series", "date", "data",
+                      F.col("_first.started_at").alias("first_at"),
+                      F.col("_first.run_id").alias("first_run"),
+                      F.col("_last.started_at").alias("last_at"),
+                      F.col("_last.run_id").alias("last_run"))
+
+
 def collapse_staging(rows: DataFrame, order_cols: list[str]) -> DataFrame:
     """One value per (series, date): the value of the last row in ``order_cols`` order."""
     return (rows.groupBy("series", "date")

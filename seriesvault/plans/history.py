@@ -29,14 +29,17 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
     values, the extended calendar, and the fact last, which commits the run.
     The fact is laid out by series for key lookups.
     """
-    model = HistoryModel(Inputs(spark, root))
+    model = HistoryModel(Inputs(spark, root)).materialise()
     wh = Warehouse(spark, new_work_dir(spark, "history"))
     run = wh.next_run()
-    for name, df in model.code_dims.tables().items():
-        wh.write(name, df, run)
-    wh.write("archive", model.archive, run)
-    wh.write("dim_date", model.dim_date, run)
-    wh.commit_fact(model.fact, run)
+    try:
+        for name, df in model.code_dims.tables().items():
+            wh.write(name, df, run)
+        wh.write("archive", model.archive, run)
+        wh.write("dim_date", model.dim_date, run)
+        wh.commit_fact(model.fact, run)
+    finally:
+        model.release()
     return wh.read("fact")
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from seriesvault import schemas
 from seriesvault.operators import dimensions as dims
 from seriesvault.operators.keys import assign_keys, max_id
 from seriesvault.operators.revisions import (consecutive_vintages, fold_cells,
-                                             value_revisions)
+                                             fold_vintages, value_revisions)
 from seriesvault.operators.runs import run_cells, staged_rows
 from seriesvault.sources.tables import Inputs
 
@@ -80,10 +81,12 @@ class HistoryModel:
         self._rows = rows
         self._folded = folded
         self._cells = cells
+        self._materialised = False
         self.code_dims = code_dims or CodeDimensions(inputs)
 
     @cached_property
     def rows(self) -> DataFrame:
+        """The staged rows: observations of complete runs unless given."""
         if self._rows is not None:
             return self._rows
         return staged_rows(self.inputs.observations, self.inputs.load_runs)
@@ -95,6 +98,23 @@ class HistoryModel:
             return self._cells
         return run_cells(self.rows)
 
+    def materialise(self) -> "HistoryModel":
+        """Keep the per-run cell values for the several writes of one job.
+
+        Call before using the model's tables, and :meth:`release` after the
+        job's writes. The fold is then derived from the kept values instead
+        of re-aggregating the raw rows for each write. Lost blocks are simply
+        recomputed: the values are a deterministic aggregation.
+        """
+        self.cells.persist(StorageLevel.MEMORY_AND_DISK)
+        self._materialised = True
+        return self
+
+    def release(self) -> None:
+        if self._materialised:
+            self.cells.unpersist()
+            self._materialised = False
+
     @cached_property
     def pairs(self) -> DataFrame:
         """Each run's value beside the previous holding run's value."""
@@ -108,17 +128,23 @@ class HistoryModel:
         """
         if self._folded is not None:
             return self._folded
+        if self._materialised or self._rows is None and self._cells is not None:
+            return fold_vintages(self.cells)
         return fold_cells(self.rows)
 
     @cached_property
     def dim_date(self) -> DataFrame:
         return dims.extend_dates(dims.empty(self.inputs.spark, schemas.DIM_DATE), self.folded)
 
+    @cached_property
+    def keyed(self) -> DataFrame:
+        """Folded cells with their five keys (no fact_id yet)."""
+        return dims.lookup_keys(self.folded, self.code_dims.key_map, self.dim_date)
+
     @cached_property
     def fact(self) -> DataFrame:
         """One row per cell: latest value, five keys, id by (first run, series, date)."""
-        keyed = dims.lookup_keys(self.folded, self.code_dims.key_map, self.dim_date)
-        numbered = assign_keys(keyed, ["first_at", "first_run", "series", "date"], "fact_id")
+        numbered = assign_keys(self.keyed, ["first_at", "first_run", "series", "date"], "fact_id")
         return numbered.select(*[F.col(c) for c in schemas.FACT_COLUMNS if c != "retrieval_date"],
                                F.col("first_at").alias("retrieval_date"))
 
@@ -128,8 +154,8 @@ class HistoryModel:
         revised = value_revisions(self.pairs).select(
             "series", "date", F.col("prev_data").alias("data"),
             F.col("started_at").alias("archivedate"), F.col("run_id").alias("_run"))
-        keys = self.fact.select("series", "date", "series_id", "area_id", "sector_id",
-                                "measure_id", "date_id", "retrieval_date")
+        keys = self.keyed.select("series", "date", "series_id", "area_id", "sector_id",
+                                 "measure_id", "date_id", F.col("first_at").alias("retrieval_date"))
         joined = revised.join(keys, ["series", "date"])
         numbered = assign_keys(joined, ["archivedate", "_run", "series", "date"], "archive_id")
         return numbered.select(*schemas.ARCHIVE_COLUMNS)
@@ -140,8 +166,7 @@ class HistoryModel:
         Cells new relative to ``prior`` get ids above its maximum, by
         (first run order, series, date).
         """
-        keyed = dims.lookup_keys(self.folded, self.code_dims.key_map, self.dim_date)
-        with_old = keyed.join(prior.select("series", "date", "fact_id"),
+        with_old = self.keyed.join(prior.select("series", "date", "fact_id"),
                               ["series", "date"], "left")
         old = with_old.where(F.col("fact_id").isNotNull())
         new = assign_keys(with_old.where(F.col("fact_id").isNull()).drop("fact_id"),

@@ -14,7 +14,7 @@ from seriesvault.operators.dimensions import lookup_keys
 from seriesvault.operators.keys import assign_keys
 from seriesvault.operators.revisions import collapse_staging, detect_revisions as detect
 from seriesvault.operators.revisions import upsert_fact as upsert
-from seriesvault.operators.runs import complete_runs, latest_runs
+from seriesvault.operators.runs import complete_runs, latest_runs, run_cells
 from seriesvault.plans.catalog import universe_of
 from seriesvault.plans.model import CodeDimensions, HistoryModel
 from seriesvault.plans.warehouse import Warehouse
@@ -71,10 +71,14 @@ def complete_response_rows(inputs: Inputs) -> DataFrame:
 
 def _union_model(inputs: Inputs, extra: DataFrame,
                  base: HistoryModel | None = None) -> HistoryModel:
-    """The history of ``base`` (staged observations by default) plus ``extra`` rows."""
+    """The history of ``base`` (staged observations by default) plus ``extra`` rows.
+
+    The extra rows belong to other runs than the base's, so the per-run cell
+    values of the union are the base's plus those of the extra rows.
+    """
     base = base or HistoryModel(inputs)
-    return HistoryModel(inputs, base.rows.select(*_ROW_COLUMNS).unionByName(extra),
-                        code_dims=base.code_dims)
+    cells = base.cells.unionByName(run_cells(extra))
+    return HistoryModel(inputs, code_dims=base.code_dims, cells=cells)
 
 
 def latest_complete_runs(inputs: Inputs, prefix: str) -> DataFrame:
@@ -200,13 +204,20 @@ def _write_refresh(wh: Warehouse, model: HistoryModel, fact: DataFrame, run: int
 
 def _refresh(spark: SparkSession, root: str, wh: Warehouse, stop_before_fact: bool = False):
     i = Inputs(spark, root)
-    prior = HistoryModel(i)
-    model = _union_model(i, complete_response_rows(i), base=prior)
-    run = wh.next_run()
-    parsed = resp.parse_responses(i.responses.join(
-        complete_runs(i.load_runs).select("run_id"), "run_id"))
-    wh.write("dead_letters", resp.dead_letters(parsed, ACCESS_KEYS), run)
-    _write_refresh(wh, model, model.fact_with_prior_ids(prior.fact), run, stop_before_fact)
+    prior = HistoryModel(i).materialise()
+    try:
+        model = _union_model(i, complete_response_rows(i), base=prior).materialise()
+        run = wh.next_run()
+        parsed = resp.parse_responses(i.responses.join(
+            complete_runs(i.load_runs).select("run_id"), "run_id"))
+        wh.write("dead_letters", resp.dead_letters(parsed, ACCESS_KEYS), run)
+        try:
+            _write_refresh(wh, model, model.fact_with_prior_ids(prior.fact), run,
+                           stop_before_fact)
+        finally:
+            model.release()
+    finally:
+        prior.release()
 
 
 def refresh_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -247,6 +258,9 @@ def run_dataset(spark: SparkSession, root: str, prefix: str = "UA", start_year:
     wh = Warehouse(spark, new_work_dir(spark, "run"))
     run = wh.next_run()
     staged = _stage(wh, i, prefix, run, years)
-    model = _union_model(i, staged.select(*_ROW_COLUMNS))
-    _write_refresh(wh, model, model.fact, run)
+    model = _union_model(i, staged.select(*_ROW_COLUMNS)).materialise()
+    try:
+        _write_refresh(wh, model, model.fact, run)
+    finally:
+        model.release()
     return wh.read("fact")
