@@ -103,15 +103,18 @@ class HistoryModel:
 
         Call before using the model's tables, and :meth:`release` after the
         job's writes. The fold is then derived from the kept values instead
-        of re-aggregating the raw rows for each write. Lost blocks are simply
-        recomputed: the values are a deterministic aggregation.
+        of re-aggregating the raw rows for each write, and is kept too, since
+        the calendar, the archive's keys and the fact all start from it. Lost
+        blocks are simply recomputed: both are deterministic aggregations.
         """
         self.cells.persist(StorageLevel.MEMORY_AND_DISK)
         self._materialised = True
+        self.folded.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def release(self) -> None:
         if self._materialised:
+            self.folded.unpersist()
             self.cells.unpersist()
             self._materialised = False
 

@@ -61,6 +61,39 @@ def read_code_list_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return df.select(*CODE_LISTS[kind])
 
 
+def _list_names(spark: SparkSession, folder: str) -> dict[str, str]:
+    """File names in ``folder`` keyed by their lower-case form."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(f"dataset folder {folder} does not exist")
+    return {s.getPath().getName().lower(): s.getPath().toString() for s in fs.listStatus(path)}
+
+
+def read_dataset_folder(spark: SparkSession, folder: str, prefix: str) -> dict[str, DataFrame]:
+    """The code lists of one dataset stored as ``<kind>_codes.csv`` files in ``folder``.
+
+    File names are matched ignoring case. The seasonal, measure and area
+    lists are required and a missing one is named in the error; the sector
+    list is optional (a dataset without sectors). An absent or empty sector
+    list both lead to the default sector member when dimensions are built,
+    while an unreadable one fails. Every list is tagged with ``prefix`` so
+    that datasets can share one dimension.
+    """
+    names = _list_names(spark, folder)
+    lists = {}
+    for kind in CODE_LISTS:
+        path = names.get(f"{kind}_codes.csv")
+        if path is None:
+            if kind == "sector":
+                continue
+            raise FileNotFoundError(f"dataset {prefix}: no {kind} code list in {folder}")
+        df = read_code_list_csv(spark, path, kind)
+        lists[kind] = df.withColumn("prefix", F.lit(prefix))
+    return lists
+
+
 @dataclass
 class Inputs:
     """Lazy handles on every input table under one folder."""
