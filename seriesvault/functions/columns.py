@@ -66,6 +66,20 @@ def redact(text: str | Column, secrets: list[str], mask: str = "***") -> Column:
     return out
 
 
+def stamp_audit(df, column: str, run_ts) -> "DataFrame":
+    """Set an audit timestamp column (retrieval_date, archivedate) to the run's time.
+
+    ``run_ts`` is captured once per run by the caller, so every row of the
+    run carries the same instant.
+    """
+    return df.withColumn(column, F.lit(run_ts).cast("timestamp"))
+
+
+def tag_dataset(codes, prefix: str) -> "DataFrame":
+    """Add the dataset prefix to a code list so that datasets can share a dimension."""
+    return codes.withColumn("prefix", F.lit(prefix))
+
+
 def series_prefix(series: str | Column) -> Column:
     """First two characters of a series code."""
     return F.substring(_col(series), 1, PREFIX_WIDTH)

@@ -126,6 +126,23 @@ def detect_revisions(fact: DataFrame, staged: DataFrame, null_safe: bool = False
     return joined.where(cond)
 
 
+def append_archive(archive: DataFrame, revised: DataFrame, run_ts) -> DataFrame:
+    """Archive rows for fact rows that a run revised: their old values, keys and
+    original retrieval_date, a new ``archive_id`` above the archive's maximum
+    (by series, date) and ``archivedate = run_ts``. ``fact_id`` is not carried.
+
+    Returns only the new rows, to be appended as the run's archive version.
+    """
+    from seriesvault.functions.columns import stamp_audit
+    from seriesvault.operators.keys import assign_keys, max_id
+    from seriesvault.schemas import ARCHIVE_COLUMNS
+
+    stamped = stamp_audit(revised, "archivedate", run_ts)
+    numbered = assign_keys(stamped, ["series", "date"], "archive_id",
+                           start=max_id(archive, "archive_id"))
+    return numbered.select(*ARCHIVE_COLUMNS)
+
+
 def upsert_fact(fact: DataFrame, staged: DataFrame, run_ts, id_col: str = "fact_id") -> DataFrame:
     """Apply one value per cell from ``staged`` to ``fact``.
 

@@ -84,18 +84,22 @@ class Warehouse:
         clustered(fact, ["series", "date"]).write.mode("overwrite").parquet(
             self.path("fact", run))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, before: int | None = None) -> DataFrame:
         """The current content of ``table``.
 
         The archive is the union of its versions from committed runs; every
         other table is its newest version (for the fact: newest committed).
+        ``before`` ignores versions from that run on, so a rerun never reads
+        a folder it is about to replace.
         """
         schema = schemas.WAREHOUSE_TABLES.get(table)
+        limit = (lambda v: v < before) if before is not None else (lambda v: True)
         if table == "archive":
             committed = set(self.committed_runs())
-            paths = [self.path(table, v) for v in self.versions(table) if v in committed]
+            paths = [self.path(table, v) for v in self.versions(table)
+                     if v in committed and limit(v)]
         else:
-            versions = self.versions(table)
+            versions = [v for v in self.versions(table) if limit(v)]
             paths = [self.path(table, versions[-1])] if versions else []
         if not paths:
             if schema is None:

@@ -73,6 +73,15 @@ DEAD_LETTERS = T.StructType(
        T.StructField("end_year", T.IntegerType())]
     + _strings("reason", "error"))
 
+def conform(df, schema):
+    """Select ``schema``'s columns by name, cast to its types; absent ones as typed NULLs."""
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) if f.name in present
+                       else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 # The eight warehouse tables, by name.
 WAREHOUSE_TABLES = {
     "dim_series": DIM_SERIES,

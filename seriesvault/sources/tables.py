@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesvault.functions.columns import tag_dataset
+
 # Columns of each code list, as (code column, label column).
 CODE_LISTS = {
     "seasonal": ("seasonal_code", "seasonal_text"),
@@ -89,8 +91,7 @@ def read_dataset_folder(spark: SparkSession, folder: str, prefix: str) -> dict[s
             if kind == "sector":
                 continue
             raise FileNotFoundError(f"dataset {prefix}: no {kind} code list in {folder}")
-        df = read_code_list_csv(spark, path, kind)
-        lists[kind] = df.withColumn("prefix", F.lit(prefix))
+        lists[kind] = tag_dataset(read_code_list_csv(spark, path, kind), prefix)
     return lists
 
 
