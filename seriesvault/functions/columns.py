@@ -96,6 +96,23 @@ def series_area(series: str | Column) -> Column:
     return F.substring(_col(series), PREFIX_WIDTH + SEASONAL_WIDTH + 1, AREA_WIDTH)
 
 
+def utc_wall_clock(instant: str | Column) -> Column:
+    """The UTC calendar time of an instant, as a zone-less timestamp (any session zone)."""
+    local = _col(instant).cast("timestamp_ntz")
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), local)
+
+
+def utc_instant(wall_clock: str | Column) -> Column:
+    """A zone-less timestamp read as UTC calendar time, as an instant (any session zone)."""
+    local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), _col(wall_clock))
+    return local.cast("timestamp")
+
+
+def year_start(year: int) -> Column:
+    """Midnight of 1 January of ``year`` as a zone-less literal (folds to a constant)."""
+    return month_start(F.lit(year), F.lit(1))
+
+
 def whole_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Whole seconds from ``start`` to ``end``, rounded down."""
     micros = F.unix_micros(_col(end)) - F.unix_micros(_col(start))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from seriesvault.functions.columns import series_area, series_measure, series_prefix, nan_to_null
+from seriesvault.functions.columns import (month_start, nan_to_null, series_area, series_measure,
+                                           series_prefix, utc_instant, utc_wall_clock)
 from seriesvault.operators.runs import complete_runs
 from seriesvault.plans.history import first_vs_latest, revision_log
 from seriesvault.plans.model import HistoryModel
@@ -182,8 +183,9 @@ def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.01) ->
     estimate costs a fixed few kilobytes per group at any data size.
     """
     i = Inputs(spark, root)
+    utc = utc_wall_clock("started_at")
     runs = i.load_runs.select("run_id", "prefix", "kind",
-                              F.date_trunc("month", "started_at").cast("timestamp_ntz").alias("month"))
+                              month_start(F.year(utc), F.month(utc)).alias("month"))
     rows = i.observations.select("run_id", "series").join(runs, "run_id")
     return rows.groupBy("prefix", "kind", "month").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -198,7 +200,7 @@ def publication_lag(spark: SparkSession, root: str) -> DataFrame:
             .select("run_id", "series", "date").join(runs, "run_id"))
     agg = rows.groupBy(series_prefix("series").alias("prefix"), "date").agg(
         F.min("started_at").alias("first_published_at"))
-    micros = F.unix_micros("first_published_at") - F.unix_micros(F.col("date").cast("timestamp"))
+    micros = F.unix_micros("first_published_at") - F.unix_micros(utc_instant("date"))
     return agg.withColumn("lag_days", F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 

@@ -27,3 +27,22 @@ def test_fold_combines_before_the_shuffle(spark, data_dir):
 def test_clustered_lookup_pushes_the_range_into_the_scan(spark, data_dir):
     plan = _plan(storage.write_clustered(spark, data_dir))
     assert "PushedFilters: [IsNotNull(series), GreaterThanOrEqual(series,EHU01), LessThan(series,EHU02)]" in plan
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from seriesvault.plans import analytics
+    from tests.helpers import rows_of
+
+    jobs = (analytics.publication_lag, analytics.approx_distinct_series, storage.year_window)
+    utc = [rows_of(job(spark, data_dir)) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = [rows_of(job(spark, data_dir)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc
+
+
+def test_year_window_filter_reaches_the_scan(spark, data_dir):
+    plan = _plan(storage.year_window(spark, data_dir))
+    assert "GreaterThanOrEqual(date,2014-01-01T00:00)" in plan and "LessThan(date,2025-01-01T00:00)" in plan
