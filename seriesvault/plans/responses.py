@@ -115,9 +115,7 @@ def _stage(wh: Warehouse, inputs: Inputs, prefix: str, run: int,
     parsed = resp.parse_responses(inputs.responses.join(runs.select("run_id"), "run_id"))
     wh.write("dead_letters", resp.dead_letters(parsed, ACCESS_KEYS), run)
     staged = extract_rows(inputs, prefix, years)
-    conformed = staged.select(*[F.col(c) if c in staged.columns else F.lit(None).cast(t).alias(c)
-                                for c, t in ((f.name, f.dataType) for f in schemas.STAGING)])
-    wh.write("staging", conformed, run)
+    wh.write("staging", schemas.conform(staged, schemas.STAGING), run)
     return staged
 
 
