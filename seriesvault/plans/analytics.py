@@ -166,6 +166,32 @@ def revision_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -
                       F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
+def revision_quantiles_by_lag(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of relative revision size by months since first publication.
+
+    A revision's lag is the number of UTC calendar months between the run that
+    first published the cell and the run that revised it, so early revisions
+    (lag 0-2) separate from annual benchmark revisions (lag 12 and up). The
+    first publication per cell is an aggregation on the cell key joined back
+    to the revisions on that key; sketches bound each group's memory as in
+    ``revision_quantiles``.
+    """
+    pairs = HistoryModel(Inputs(spark, root)).pairs
+    first = pairs.groupBy("series", "date").agg(F.min("started_at").alias("first_at"))
+    log = revision_log(spark, root).where(F.col("old_data").isNotNull()
+                                          & F.col("new_data").isNotNull()
+                                          & (F.col("old_data") != 0))
+    rows = log.select("series", "date", "revised_at", "change", "old_data").join(
+        first, ["series", "date"])
+    lag = month_index(utc_wall_clock("revised_at")) - month_index(utc_wall_clock("first_at"))
+    rel = F.abs("change") / F.abs("old_data")
+    q = F.percentile_approx(rel, [0.5, 0.9, 0.99], accuracy)
+    agg = rows.groupBy(series_prefix("series").alias("prefix"), lag.alias("lag_months")).agg(
+        F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return agg.select("prefix", "lag_months", "n", F.col("_q")[0].alias("p50"),
+                      F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
 def revision_stats_by_area(spark: SparkSession, root: str) -> DataFrame:
     """Share of published cells ever revised, per dataset and area."""
     cells = first_vs_latest(spark, root)
