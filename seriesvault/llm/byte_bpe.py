@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A match can change if fewer characters than its longest fixed alternative follow.
 LOOKAHEAD = 3
-CACHED_PIECES = 400_000
+#: Pre-tokens whose ids a worker remembers, and texts whose ids it holds at once.
+CACHED_PIECES, ROWS_AT_ONCE = 200_000, 256
 
 _split = regex.compile(SPLIT_PATTERN).findall
 
@@ -102,10 +103,12 @@ def _pieces(offset: int, text: str, starts: np.ndarray, at: int, end: int) -> li
 
 def encode_texts(
     docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-    chunk_chars: int = 1 << 15, overlap: int = 1 << 9,
+    chunk_chars: int = 1 << 15, overlap: int = 1 << 9, read_back: bool = False,
 ) -> DataFrame:
     """One row ``(id, ids binary)`` per input row: the text's token ids, 4 bytes each.
 
+    With ``read_back``, ``decoded`` holds the bytes that the ids decode to.
+
     A null text counts as empty and gives no ids; repeated rows are encoded each.
     Texts of one chunk are encoded where they are read. The chunks of longer
     texts spread over all tasks and only meet to be stitched.
@@ -113,10 +116,15 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
+    def output(vocab: Vocabulary, ids: pd.Series, encoded: list[bytes]) -> pd.DataFrame:
+        return pd.DataFrame({"id": ids, "ids": encoded} | ({"decoded": list(map(vocab.decode, encoded))} if read_back else {}))
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocab = vocabulary(shared.value)
         for pdf in batches:
-            yield pd.DataFrame({"id": pdf["id"], "ids": [vocab.encode(_split(t)) for t in pdf["text"]]})
+            for i in range(0, len(pdf), ROWS_AT_ONCE):
+                part = pdf.iloc[i : i + ROWS_AT_ONCE]
+                yield output(vocab, part["id"], [vocab.encode(_split(t)) for t in part["text"]])
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -126,9 +134,9 @@ def encode_texts(
         vocab = vocabulary(shared.value)
         pdf = pdf.sort_values("k")
         chunks = [(k * chunk_chars, t, np.frombuffer(s, np.int64)) for k, t, s in zip(pdf["k"], pdf["chunk"], pdf["starts"], strict=True)]
-        return pd.DataFrame({"id": pdf["id"].iloc[:1], "ids": [b"".join(vocab.encode(p) for p in stitch(chunks))]})
+        return output(vocab, pdf["id"].iloc[:1], [b"".join(vocab.encode(p) for p in stitch(chunks))])
 
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, ids binary"
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, ids binary" + ", decoded binary" * read_back
     long = F.length("text") > chunk_chars
     parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}"), F.lit(0))
     chunks = (
@@ -158,9 +166,8 @@ def ranks_file(folder: str | None = None) -> str:
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
-    ranks = read_ranks(ranks_file())
-    encoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"), ranks)
-    return decode_ids(encoded, ranks).select(
+    encoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"), read_ranks(ranks_file()), read_back=True)
+    return encoded.select(
         F.col("id").alias("doc_id"),
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

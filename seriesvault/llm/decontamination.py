@@ -30,7 +30,7 @@ SAMPLED, KEYS_PER_WALK, MAX_WALKS = 2, 8, 40
 #: Of an item's rarest words, so many must be left in a window after the most edits allowed.
 TELLING_WORDS = 6
 #: Words that are searched at once, and windows that are embedded at once.
-BLOCK_WORDS, WINDOWS_AT_ONCE = 1 << 22, 2_000
+BLOCK_WORDS, WINDOWS_AT_ONCE = 1 << 21, 2_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
