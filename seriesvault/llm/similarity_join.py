@@ -185,17 +185,13 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _grouped(batches, ["hub", "i", "j"]):
-            yield _links(list(link_block(table["node"].to_numpy(), _sets(table["items"]), percent)))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = [shingle_set(t, shingle_words).tobytes() for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(items, pa.binary())], ["node", "items"])
+            sets = [shingle_set(t, shingle_words) for t in table["text"].to_pylist()]
+            yield _links(list(link_block(table["node"].to_numpy(), sets, percent)))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     described = texts.mapInArrow(describe, f"doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>").checkpoint()
 
-    # Sets that share a subset gather under the least of them, so any two that can be linked meet under one hub.
+    # Sets that share a subset point to the least of them, so any two that can be linked are in one group of candidates.
     same_key = Window.partitionBy("key")
     small = (
         described.select("node", F.explode("keys").alias("key"))
@@ -207,23 +203,20 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
         described.select("node", F.posexplode("slices").alias("slice", "items")).where(F.octet_length("items") > 0)
         .repartition("slice").sortWithinPartitions("slice").mapInArrow(scan, "node bigint, hub bigint")
     )
-    large = large.unionByName(large.select(F.col("hub").alias("node"), "hub"))
-    gathered = small.unionByName(large).distinct().checkpoint()
-
-    chosen = described.join(gathered.select("node").distinct(), "node").groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d"))
-    chosen = chosen.select("node", "d.*").checkpoint()
-    wanted = texts.join(chosen.select("doc_id", "node"), "doc_id").mapInArrow(sets, "node bigint, items binary")
-    blocks = (
-        gathered.join(chosen, "node").groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    )
+    candidates = connected(small.unionByName(large).where("hub < node"))
+    candidates = candidates.unionByName(candidates.select(F.col("hub").alias("node"), "hub").distinct())
+
+    # Each candidate text moves once, unless its group is compared in several blocks.
+    chosen = described.join(candidates, "node").groupBy("node", "hub").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d")).select("node", "hub", "d.*")
+    blocks = chosen.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.hash("node"), F.col("blocks"))
     placed = (
-        gathered.join(blocks, "hub")
-        .select("node", "hub", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("node", "hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+        chosen.join(blocks, "hub")
+        .select("doc_id", "node", "hub", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("doc_id", "node", "hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     )
     links = (
-        placed.join(wanted, "node").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+        texts.join(placed, "doc_id").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
         .mapInArrow(verify, "node bigint, hub bigint")
     )
 
