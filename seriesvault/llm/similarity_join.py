@@ -191,7 +191,7 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
     id_type = docs.schema["doc_id"].dataType.simpleString()
     described = texts.mapInArrow(describe, f"doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>").checkpoint()
 
-    # Sets that share a subset point to the least of them, so any two that can be linked are in one group of candidates.
+    # Sets that share a subset gather under the least of them, so any two that can be linked meet under one hub.
     same_key = Window.partitionBy("key")
     small = (
         described.select("node", F.explode("keys").alias("key"))
@@ -203,11 +203,12 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
         described.select("node", F.posexplode("slices").alias("slice", "items")).where(F.octet_length("items") > 0)
         .repartition("slice").sortWithinPartitions("slice").mapInArrow(scan, "node bigint, hub bigint")
     )
-    candidates = connected(small.unionByName(large).where("hub < node"))
-    candidates = candidates.unionByName(candidates.select(F.col("hub").alias("node"), "hub").distinct())
+    large = large.unionByName(large.select(F.col("hub").alias("node"), "hub"))
+    candidates = small.unionByName(large).distinct()
 
-    # Each candidate text moves once, unless its group is compared in several blocks.
-    chosen = described.join(candidates, "node").groupBy("node", "hub").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d")).select("node", "hub", "d.*")
+    # Texts move rather than their sets, which are larger and can't be compressed.
+    described_ids = described.select("doc_id", "node", "n_shingles")
+    chosen = described_ids.join(candidates, "node").groupBy("node", "hub").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d")).select("node", "hub", "d.*").checkpoint()
     blocks = chosen.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     block = F.pmod(F.hash("node"), F.col("blocks"))
     placed = (
