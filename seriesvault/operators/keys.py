@@ -1,4 +1,4 @@
-"""Surrogate keys, insert-only appends and size-checked broadcasts.
+"""Surrogate keys and insert-only appends.
 
 ``assign_keys`` numbers rows like a global ``row_number()`` over an ordering
 without moving every row into one partition: rows are range-partitioned on
@@ -19,20 +19,6 @@ from pyspark.sql import functions as F
 
 from seriesvault.session import shared_dir
 
-# Largest code-list product broadcast to every task; above it the join shuffles.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably holds few rows.
-
-    Counting is a small job on the code lists this is meant for; a larger
-    input is returned unmarked, so the planner falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def _order_exprs(order_cols: list[str | Column]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]

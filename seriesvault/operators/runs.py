@@ -42,6 +42,24 @@ def staged_rows(observations: DataFrame, load_runs: DataFrame) -> DataFrame:
             .join(runs, "run_id"))
 
 
+def staged_cells(observations: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Complete runs' values per cell, as ``run_cells(staged_rows(...))`` gives them.
+
+    Rows are reduced to one per run and cell before they meet their run, so a
+    run that holds much of the data is spread over many tasks.
+    """
+    rows = observations.select("run_id", "batch_id", "line_no", "series", "date",
+                               nan_to_null("data").alias("data"), earliness())
+    return with_run_start(rows.groupBy("run_id", "series", "date")
+                          .agg(F.max_by("data", F.struct(*ROW_ORDER)).alias("data")), load_runs)
+
+
+def with_run_start(cells: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """The cells of complete runs with their run's started_at."""
+    runs = complete_runs(load_runs).select("run_id", "started_at")
+    return cells.join(runs, "run_id").select("run_id", "started_at", "series", "date", "data")
+
+
 def run_cells(rows: DataFrame) -> DataFrame:
     """Each run's value per cell: (run_id, started_at, series, date, data)."""
     return (rows.groupBy("run_id", "started_at", "series", "date")

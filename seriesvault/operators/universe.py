@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesvault.functions.columns import series_code
-from seriesvault.operators.keys import bounded_broadcast, rank_within
+from seriesvault.operators.keys import rank_within
 
+AREA_SALTS = 32
 BATCH_SIZE = 50
 PAUSE_SECONDS = 5
 
@@ -76,7 +77,10 @@ def series_universe(registry: DataFrame, seasonal_codes: DataFrame,
                    * F.col("_na") + F.col("_a"))
     else:
         ordinal = F.lit(None)
-    joined = areas.join(bounded_broadcast(small), "prefix")
+    # A dataset's areas are spread over AREA_SALTS join keys, each with its own copy of the small lists.
+    salted = areas.withColumn("_salt", F.pmod(F.hash("area_code"), F.lit(AREA_SALTS)))
+    copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(AREA_SALTS - 1))))
+    joined = salted.join(copies, ["prefix", "_salt"])
     return joined.select(
         "prefix",
         series_code("prefix", "seasonal_code", "area_code", "sector_part",
@@ -152,7 +156,7 @@ def decompose_series(series: DataFrame, registry: DataFrame, sector_codes: DataF
                         .withColumn("_has_sector", F.lit(True)), "prefix", "left")
                   .select("prefix", F.coalesce("_has_sector", F.lit(False)).alias("_has_sector")))
     first_two = F.substring("series", 1, 2)
-    with_prefix = codes.join(bounded_broadcast(has_sector), first_two == F.col("prefix"), "left")
+    with_prefix = codes.join(has_sector, first_two == F.col("prefix"), "left")
     sector_w = F.when(F.col("_has_sector"), F.lit(8)).otherwise(F.lit(0))
     fits = F.col("prefix").isNotNull() & (F.length("series") == F.lit(2 + 1 + 7 + 2) + sector_w)
     s = F.col("series")

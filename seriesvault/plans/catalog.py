@@ -11,7 +11,8 @@ from seriesvault import schemas
 from seriesvault.operators import universe as uni
 from seriesvault.operators.dimensions import (build_area,
                                               build_measure, build_sector, empty)
-from seriesvault.operators.runs import staged_rows
+from seriesvault.functions.columns import nan_to_null
+from seriesvault.operators.runs import complete_runs
 from seriesvault.plans.model import CodeDimensions
 from seriesvault.plans.warehouse import Warehouse
 from seriesvault.session import new_work_dir
@@ -169,7 +170,7 @@ def code_list_problems(inputs: Inputs) -> DataFrame:
               .groupBy("list", "prefix", "code").agg(F.count(F.lit(1)).alias("_nl")))
     known = registry.withColumn("_known", F.lit(True))
     checked = (copies.join(labels, ["list", "prefix", "code"])
-               .join(F.broadcast(known), "prefix", "left"))
+               .join(known, "prefix", "left"))
     rules = [
         ("width", F.length("code") != width[F.col("list")]),
         ("not_digits", digits[F.col("list")] & ~F.col("code").rlike("^[0-9]*$")),
@@ -203,16 +204,18 @@ def unknown_series(spark: SparkSession, root: str) -> DataFrame:
     """Staged series codes that no code list produces."""
     i = Inputs(spark, root)
     known = CodeDimensions(i).series.select(F.col("series_code").alias("series"))
-    obs = i.observations.join(known, "series", "left_anti")
-    return obs.groupBy("series").agg(
+    staged = i.observations.groupBy("series").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("run_id").alias("runs"),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+    return staged.join(known, "series", "left_anti")
 
 
 def unobserved(inputs: Inputs, universe: DataFrame) -> DataFrame:
     """Universe series no complete run delivered a value for."""
-    delivered = (staged_rows(inputs.observations, inputs.load_runs)
-                 .where(F.col("data").isNotNull()).select(F.col("series").alias("series_code")))
+    held = (inputs.observations.where(nan_to_null("data").isNotNull())
+            .select("run_id", F.col("series").alias("series_code")).distinct())
+    delivered = (held.join(complete_runs(inputs.load_runs).select("run_id"), "run_id", "left_semi")
+                 .select("series_code").distinct())
     return universe.join(delivered, "series_code", "left_anti")
 
 

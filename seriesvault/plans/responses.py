@@ -53,14 +53,15 @@ def retry_batches(spark: SparkSession, root: str) -> DataFrame:
 def decoded_rows(inputs: Inputs, runs: DataFrame) -> DataFrame:
     """Good-payload points of ``runs`` as staged rows (position as line_no).
 
-    Also keeps the request's year range, so callers can drop points outside it.
+    Points outside the years that their request asked for are dropped.
     """
     parsed = resp.parse_responses(inputs.responses.join(
         runs.select("run_id", "started_at"), "run_id"))
     parsed = parsed.withColumn("earliness", -F.unix_micros("requested_at"))
     points = resp.decode_points(parsed, keep=("run_id", "batch_id", "started_at",
                                               "start_year", "end_year", "earliness"))
-    return points.withColumnRenamed("position", "line_no")
+    asked = F.year("date").between(F.col("start_year"), F.col("end_year"))
+    return points.where(asked).withColumnRenamed("position", "line_no")
 
 
 def complete_response_rows(inputs: Inputs) -> DataFrame:
@@ -97,10 +98,8 @@ def extract_rows(inputs: Inputs, prefix: str, years: tuple[int, int] | None = No
     """
     runs = latest_complete_runs(inputs, prefix)
     rows = decoded_rows(inputs, runs)
-    keep = F.col("_year").between(F.col("start_year"), F.col("end_year"))
     if years is not None:
-        keep = keep & F.col("_year").between(years[0], years[1])
-    rows = rows.where(keep)
+        rows = rows.where(F.year("date").between(years[0], years[1]))
     numbered = assign_keys(rows, ["run_id", "batch_id", "series", "date"], "incubator_id")
     return numbered.withColumn("retrieval_date", F.col("started_at"))
 
