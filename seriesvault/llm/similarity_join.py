@@ -4,8 +4,11 @@ Sets are treated by size. A small set is split into few fixed subsets of its
 shingles, so many that two linked sets must agree in one of them; equal subsets
 meet in a shuffle. Splitting costs more the larger a set is, so the few largest
 sets are compared by scanning inverted lists instead. The boundary between the
-two is where their estimated costs balance. All candidates are verified on the
-exact sets.
+two is where their estimated costs balance.
+
+Candidates are first compared by short sketches, which rule out most pairs that
+aren't linked and never one that is. What remains falls into small groups, whose
+texts are then compared in full.
 """
 
 from __future__ import annotations
@@ -59,29 +62,56 @@ def subset_keys(items: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def link_block(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Yields ``(node, representative)`` for the nodes that links join, representatives left out."""
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    nodes, sets = nodes[order], [sets[i] for i in order]
-    sizes = np.array([len(s) for s in sets])
-    ends = np.cumsum(sizes)
-    distinct, items = np.unique(np.concatenate(sets), return_inverse=True)
-    mark, group = np.zeros(len(distinct), np.int64), np.arange(len(nodes))
+def parities(items: np.ndarray) -> bytes:
+    """A bit per bucket of a hashed set: whether it holds an odd number of items.
+
+    Two sets differ in at least as many items as their bits do. The number of buckets
+    is a power of two, at least twice the set's size.
+    """
+    buckets = 1 << max(6, (2 * len(items) - 1).bit_length())
+    odd = np.bincount((items & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def _folded(sketch: bytes, width: int) -> np.ndarray:
+    """The sketch as it would be with ``width`` bytes."""
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint64).reshape(-1, width // 8), axis=0)
+
+
+def link_block(nodes: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int, sets: list[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
+    """Yields ``(node, representative)`` for the nodes that links join, representatives left out.
+
+    Without ``sets``, nodes that the sketches can't tell apart count as linked.
+    """
+    order = np.argsort(sizes, kind="stable")
+    nodes, sizes, sketches = nodes[order], sizes[order], [sketches[i] for i in order]
+    if sets is not None:
+        sets = [sets[i] for i in order]
+        distinct, items = np.unique(np.concatenate(sets), return_inverse=True)
+        items, mark = np.split(items, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), np.int64)
+    group = np.arange(len(nodes))
+    widths = np.array([len(x) for x in sketches])
     reach = np.searchsorted(sizes, sizes * 100 // percent, side="right")
-    for i in range(len(nodes) - 1):
-        rest = slice(i + 1, reach[i])
-        if reach[i] <= i + 1 or (group[rest] == group[i]).all():
-            continue
-        own = items[ends[i] - sizes[i] : ends[i]]
-        mark[own] = 1
-        common = np.add.reduceat(mark[items[ends[i] : ends[reach[i] - 1]]], ends[i : reach[i] - 1] - ends[i])
-        mark[own] = 0
-        near = np.unique(group[rest][linked(common, sizes[i], sizes[rest], percent)])
-        if len(near):
-            group[np.isin(group, near)] = group[i]
-    for g in np.unique(group):
-        if len(own := nodes[group == g]) > 1:
-            yield from ((int(x), int(own.min())) for x in own if x != own.min())
+    for width in np.unique(widths):
+        first, end = np.searchsorted(widths, [width, width + 1])
+        bits = np.stack([_folded(x, width) for x in sketches[first : reach[end - 1]]])
+        for i in range(first, end):
+            others = i + 1 + np.flatnonzero(group[i + 1 : reach[i]] != group[i])
+            if not len(others):
+                continue
+            apart = np.bitwise_count(bits[others - first] ^ bits[i - first]).sum(axis=1, dtype=np.int64)
+            near = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])]
+            if sets is not None and len(near):
+                mark[items[i]] = 1
+                starts = np.cumsum(sizes[near]) - sizes[near]
+                common = np.add.reduceat(mark[np.concatenate([items[j] for j in near])], starts)
+                mark[items[i]] = 0
+                near = near[linked(common, sizes[i], sizes[near], percent)]
+            if len(near):
+                group[np.isin(group, group[near])] = group[i]
+    order = np.argsort(group, kind="stable")
+    for own in np.split(nodes[order], np.flatnonzero(np.diff(group[order])) + 1):
+        yield from ((int(x), int(own.min())) for x in own if x != own.min())
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -145,6 +175,19 @@ def connected(links: DataFrame) -> DataFrame:
     return links
 
 
+def _in_blocks(rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
+    """``rows`` placed so that any two under one ``hub`` meet in a block ``(hub, i, j)`` of bounded size, with their texts if given."""
+    blocks = rows.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = (
+        rows.join(blocks, "hub").withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "own", "other")
+    )
+    if texts is not None:
+        placed = texts.join(placed, "doc_id")
+    return placed.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+
+
 def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id)`` per row of ``docs``.
 
@@ -161,7 +204,7 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task send their subsets once
         for batch in batches:
-            nodes, sizes, keys, slices = [], [], [], []
+            nodes, sizes, keys, slices, sketches = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 items = shingle_set(text, shingle_words)
                 node = int(mix(items).sum(dtype=np.uint64).astype(np.int64)) if len(items) else None
@@ -171,25 +214,33 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
                 keys.append(subset_keys(items, percent).view(np.int64) if new and len(items) <= boundary else np.zeros(0, np.int64))
                 cuts = np.searchsorted(items >> np.uint64(60), np.arange(1, SLICES)) if new and len(items) > large_from else None
                 slices.append([x.tobytes() for x in np.split(items, cuts)] if cuts is not None else None)
+                sketches.append(parities(items) if new else None)
                 seen.add(node)
             offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64)), pa.array(slices, pa.list_(pa.binary()))],
-                ["doc_id", "node", "n_shingles", "keys", "slices"])
+                 pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64)), pa.array(slices, pa.list_(pa.binary())),
+                 pa.array(sketches, pa.binary())],
+                ["doc_id", "node", "n_shingles", "keys", "slices", "sketch"])
+
+    def exact(nodes: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        return _links(list(link_block(nodes, np.array([len(x) for x in sets]), [parities(x) for x in sets], percent, sets)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _grouped(batches, ["slice"]):
             table = table.group_by("node").aggregate([("items", "min")])
-            yield _links(list(link_block(table["node"].to_numpy(), _sets(table["items_min"]), percent)))
+            yield exact(table["node"].to_numpy(), _sets(table["items_min"]))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _grouped(batches, ["hub", "i", "j"]):
+            yield _links(list(link_block(table["node"].to_numpy(), table["n_shingles"].to_numpy(), table["sketch"].to_pylist(), percent)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _grouped(batches, ["hub", "i", "j"]):
-            sets = [shingle_set(t, shingle_words) for t in table["text"].to_pylist()]
-            yield _links(list(link_block(table["node"].to_numpy(), sets, percent)))
+            yield exact(table["node"].to_numpy(), [shingle_set(t, shingle_words) for t in table["text"].to_pylist()])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>").checkpoint()
+    described = texts.mapInArrow(describe, f"doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>, sketch binary").checkpoint()
 
     # Sets that share a subset gather under the least of them, so any two that can be linked meet under one hub.
     same_key = Window.partitionBy("key")
@@ -206,20 +257,14 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
     large = large.unionByName(large.select(F.col("hub").alias("node"), "hub"))
     candidates = small.unionByName(large).distinct()
 
+    # One row for each different text.
+    one = described.where("sketch is not null").groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("d")).select("node", "d.*")
+    sifted = connected(_in_blocks(one.drop("doc_id").join(candidates, "node").checkpoint()).mapInArrow(sift, "node bigint, hub bigint"))
+    sifted = sifted.unionByName(sifted.select(F.col("hub").alias("node"), "hub").distinct())
+
     # Texts move rather than their sets, which are larger and can't be compressed.
-    described_ids = described.select("doc_id", "node", "n_shingles")
-    chosen = described_ids.join(candidates, "node").groupBy("node", "hub").agg(F.min(F.struct("doc_id", "n_shingles")).alias("d")).select("node", "hub", "d.*").checkpoint()
-    blocks = chosen.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.hash("node"), F.col("blocks"))
-    placed = (
-        chosen.join(blocks, "hub")
-        .select("doc_id", "node", "hub", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("doc_id", "node", "hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    links = (
-        texts.join(placed, "doc_id").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
-        .mapInArrow(verify, "node bigint, hub bigint")
-    )
+    chosen = one.drop("sketch").join(sifted, "node").checkpoint()
+    links = _in_blocks(chosen, texts).mapInArrow(verify, "node bigint, hub bigint")
 
     members = described.select("doc_id", "node", "n_shingles")
     member = members.where("node is not null").join(connected(links), "node", "left").withColumn("hub", F.coalesce("hub", "node"))
