@@ -71,13 +71,15 @@ class HistoryModel:
 
     ``rows`` defaults to the observation rows of complete runs; pass another
     frame with the same columns (run_id, batch_id, line_no, series, date,
-    data, started_at) to fold a different set of runs.
+    data, started_at) to fold a different set of runs. Months in ``calendar``,
+    an earlier ``dim_date``, keep their ids.
     """
 
     def __init__(self, inputs: Inputs, rows: DataFrame | None = None,
                  code_dims: CodeDimensions | None = None, folded: DataFrame | None = None,
-                 cells: DataFrame | None = None):
+                 cells: DataFrame | None = None, calendar: DataFrame | None = None):
         self.inputs = inputs
+        self._calendar = calendar
         self._rows = rows
         self._folded = folded
         self._cells = cells
@@ -139,7 +141,10 @@ class HistoryModel:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dims.extend_dates(dims.empty(self.inputs.spark, schemas.DIM_DATE), self.folded)
+        calendar = self._calendar
+        if calendar is None:
+            calendar = dims.empty(self.inputs.spark, schemas.DIM_DATE)
+        return dims.extend_dates(calendar, self.folded)
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -156,14 +161,28 @@ class HistoryModel:
     @cached_property
     def archive(self) -> DataFrame:
         """Every value a later run revised (both values present and different)."""
+        return self._numbered_revisions(self._revised, 0)
+
+    def archive_beyond(self, archive: DataFrame) -> DataFrame:
+        """The revisions that ``archive`` lacks, with ids above its maximum."""
+        held = archive.select("series", "date", "archivedate")
+        return self._numbered_revisions(
+            self._revised.join(held, ["series", "date", "archivedate"], "left_anti"),
+            max_id(archive, "archive_id"))
+
+    @staticmethod
+    def _numbered_revisions(revised: DataFrame, start) -> DataFrame:
+        order = ["archivedate", "_run", "series", "date"]
+        return assign_keys(revised, order, "archive_id", start=start).select(*schemas.ARCHIVE_COLUMNS)
+
+    @property
+    def _revised(self) -> DataFrame:
         revised = value_revisions(self.pairs).select(
             "series", "date", F.col("prev_data").alias("data"),
             F.col("started_at").alias("archivedate"), F.col("run_id").alias("_run"))
         keys = self.keyed.select("series", "date", "series_id", "area_id", "sector_id",
                                  "measure_id", "date_id", F.col("first_at").alias("retrieval_date"))
-        joined = revised.join(keys, ["series", "date"])
-        numbered = assign_keys(joined, ["archivedate", "_run", "series", "date"], "archive_id")
-        return numbered.select(*schemas.ARCHIVE_COLUMNS)
+        return revised.join(keys, ["series", "date"])
 
     def fact_with_prior_ids(self, prior: DataFrame) -> DataFrame:
         """This fact, keeping ``prior``'s fact_id for cells it already had.

@@ -71,7 +71,8 @@ def complete_response_rows(inputs: Inputs) -> DataFrame:
 
 
 def _union_model(inputs: Inputs, extra: DataFrame,
-                 base: HistoryModel | None = None) -> HistoryModel:
+                 base: HistoryModel | None = None,
+                 calendar: DataFrame | None = None) -> HistoryModel:
     """The history of ``base`` (staged observations by default) plus ``extra`` rows.
 
     The extra rows belong to other runs than the base's, so the per-run cell
@@ -79,7 +80,7 @@ def _union_model(inputs: Inputs, extra: DataFrame,
     """
     base = base or HistoryModel(inputs)
     cells = base.cells.unionByName(run_cells(extra))
-    return HistoryModel(inputs, code_dims=base.code_dims, cells=cells)
+    return HistoryModel(inputs, code_dims=base.code_dims, cells=cells, calendar=calendar)
 
 
 def latest_complete_runs(inputs: Inputs, prefix: str) -> DataFrame:
@@ -192,24 +193,35 @@ def upsert_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def _write_refresh(wh: Warehouse, model: HistoryModel, fact: DataFrame, run: int,
                    stop_before_fact: bool = False) -> None:
-    wh.write("archive", model.archive, run)
+    wh.write("archive", model.archive_beyond(wh.read("archive", before=run)), run)
     if stop_before_fact:
         raise InterruptedError(f"run {run} stopped before writing its fact")
     wh.write("dim_date", model.dim_date, run)
     wh.commit_fact(fact, run)
 
 
-def _refresh(spark: SparkSession, root: str, wh: Warehouse, stop_before_fact: bool = False):
-    i = Inputs(spark, root)
+def refresh_warehouse(wh: Warehouse, root: str, stop_before_fact: bool = False) -> None:
+    """Bring ``wh`` up to date with the staged history and stored responses in ``root``.
+
+    Rows that the warehouse has keep their ids, and only revisions that its
+    archive lacks are appended, so a repeated refresh changes nothing. Runs count
+    in the order they started: one that arrives late can't undo newer values.
+    """
+    i = Inputs(wh.spark, root)
     prior = HistoryModel(i).materialise()
     try:
-        model = _union_model(i, complete_response_rows(i), base=prior).materialise()
         run = wh.next_run()
+        if wh.committed_runs():
+            known, calendar = wh.read("fact", before=run), wh.read("dim_date", before=run)
+        else:
+            known, calendar = prior.fact, prior.dim_date
+        model = _union_model(i, complete_response_rows(i), base=prior,
+                             calendar=calendar).materialise()
         parsed = resp.parse_responses(i.responses.join(
             complete_runs(i.load_runs).select("run_id"), "run_id"))
         wh.write("dead_letters", resp.dead_letters(parsed, ACCESS_KEYS), run)
         try:
-            _write_refresh(wh, model, model.fact_with_prior_ids(prior.fact), run,
+            _write_refresh(wh, model, model.fact_with_prior_ids(known), run,
                            stop_before_fact)
         finally:
             model.release()
@@ -225,7 +237,7 @@ def refresh_latest(spark: SparkSession, root: str) -> DataFrame:
     the previous maximum.
     """
     wh = Warehouse(spark, new_work_dir(spark, "refresh"))
-    _refresh(spark, root, wh)
+    refresh_warehouse(wh, root)
     return wh.read("fact")
 
 
@@ -237,10 +249,10 @@ def refresh_restart(spark: SparkSession, root: str) -> DataFrame:
     """
     wh = Warehouse(spark, new_work_dir(spark, "restart"))
     try:
-        _refresh(spark, root, wh, stop_before_fact=True)
+        refresh_warehouse(wh, root, stop_before_fact=True)
     except InterruptedError:
         pass
-    _refresh(spark, root, wh)
+    refresh_warehouse(wh, root)
     return wh.read("archive")
 
 
