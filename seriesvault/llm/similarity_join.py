@@ -184,20 +184,19 @@ def _in_blocks(rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
         .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "own", "other")
     )
     if texts is not None:
-        placed = texts.join(placed, "doc_id")
+        placed = texts.join(placed, "row")
     return placed.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
 
 
-def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
-    """One row ``(doc_id, n_shingles, component_id)`` per row of ``docs``.
-
-    Documents link where their sets' Jaccard similarity is at least ``percent``
-    hundredths; ``component_id`` is the least ``doc_id`` that links reach. Texts that
-    are null or without words have no shingles and are linked with nothing. Sets
-    are known by 64-bit hashes.
-    """
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``(row, doc)`` for each row of ``docs``, kept so that every read finds the same numbers; ids may be null or repeated."""
     shared_dir(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).checkpoint()
+
+
+def _members(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(row, doc_id, n_shingles, hub)`` for numbered rows; linked rows have the same ``hub``, rows without words none."""
+    texts = rows.select("row", "doc.doc_id", "doc.text")
     boundary = size_boundary(texts)
     large_from = boundary * percent // 100
 
@@ -218,10 +217,10 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
                 seen.add(node)
             offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column("row"), batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64)), pa.array(slices, pa.list_(pa.binary())),
                  pa.array(sketches, pa.binary())],
-                ["doc_id", "node", "n_shingles", "keys", "slices", "sketch"])
+                ["row", "doc_id", "node", "n_shingles", "keys", "slices", "sketch"])
 
     def exact(nodes: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
         return _links(list(link_block(nodes, np.array([len(x) for x in sets]), [parities(x) for x in sets], percent, sets)))
@@ -239,8 +238,8 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
         for table in _grouped(batches, ["hub", "i", "j"]):
             yield exact(table["node"].to_numpy(), [shingle_set(t, shingle_words) for t in table["text"].to_pylist()])
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>, sketch binary").checkpoint()
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    described = texts.mapInArrow(describe, f"row bigint, doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>, sketch binary").checkpoint()
 
     # Sets that share a subset gather under the least of them, so any two that can be linked meet under one hub.
     same_key = Window.partitionBy("key")
@@ -258,27 +257,48 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
     candidates = small.unionByName(large).distinct()
 
     # One row for each different text.
-    one = described.where("sketch is not null").groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("d")).select("node", "d.*")
-    sifted = connected(_in_blocks(one.drop("doc_id").join(candidates, "node").checkpoint()).mapInArrow(sift, "node bigint, hub bigint"))
+    one = described.where("sketch is not null").groupBy("node").agg(F.min(F.struct("row", "n_shingles", "sketch")).alias("d")).select("node", "d.*")
+    sifted = connected(_in_blocks(one.drop("row").join(candidates, "node").checkpoint()).mapInArrow(sift, "node bigint, hub bigint"))
     sifted = sifted.unionByName(sifted.select(F.col("hub").alias("node"), "hub").distinct())
 
     # Texts move rather than their sets, which are larger and can't be compressed.
     chosen = one.drop("sketch").join(sifted, "node").checkpoint()
-    links = _in_blocks(chosen, texts).mapInArrow(verify, "node bigint, hub bigint")
+    links = _in_blocks(chosen, texts.drop("doc_id")).mapInArrow(verify, "node bigint, hub bigint")
+
+    members = described.select("row", "doc_id", "node", "n_shingles")
+    return (
+        members.where("node is not null").join(connected(links), "node", "left").withColumn("hub", F.coalesce("hub", "node"))
+        .unionByName(members.where("node is null").withColumn("hub", F.lit(None).cast("bigint"))).drop("node")
+    )
+
+
+def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
+    """One row ``(doc_id, n_shingles, component_id)`` per row of ``docs``.
 
-    members = described.select("doc_id", "node", "n_shingles")
-    member = members.where("node is not null").join(connected(links), "node", "left").withColumn("hub", F.coalesce("hub", "node"))
+    Documents link where their sets' Jaccard similarity is at least ``percent``
+    hundredths; ``component_id`` is the least ``doc_id`` that links reach, null if
+    none of them has one. Texts that are null or without words have no shingles and
+    are linked with nothing. Sets are known by 64-bit hashes.
+    """
+    members = _members(_numbered(docs.select("doc_id", "text")), shingle_words, percent)
+    member = members.where("hub is not null")
     least = member.groupBy("hub").agg(F.min("doc_id").alias("component_id"))
     return (
         member.join(least, "hub").select("doc_id", "n_shingles", "component_id")
-        .unionByName(members.where("node is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+        .unionByName(members.where("hub is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
     )
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that have the least ``doc_id`` of their component."""
-    kept = similar_components(docs, shingle_words, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), docs["doc_id"] == F.col("kept_id"), "left_semi")
+    """One row of ``docs`` for each component, that of the least ``doc_id``, and every row without words.
+
+    A row without an id is kept only where no row of its component has one.
+    """
+    rows = _numbered(docs)
+    members = _members(rows, shingle_words, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = members.where("hub is not null").groupBy("hub").agg(first).select("first.row")
+    return rows.join(kept.unionByName(members.where("hub is null").select("row")), "row", "left_semi").select("doc.*")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -59,6 +59,18 @@ def test_components_match_brute_force(spark):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    rng = random.Random(7)
+    same, other, alone, lone = (prose(rng, 80) for _ in range(4))
+    near = same.rsplit(" ", 1)[0] + " changed"
+    rows = [(None, same), (4, same), (3, near), (None, alone), (5, other), (5, other), (5, lone), (None, None), (6, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in similarity_join.drop_near_duplicates(table).collect()]
+    assert sorted(kept, key=str) == sorted([(3, near), (None, alone), (5, other), (5, lone), (None, None), (6, "")], key=str)
+    found = [(r["doc_id"], r["component_id"]) for r in similarity_join.similar_components(table).collect()]
+    assert sorted(found, key=str) == sorted([(None, 3), (4, 3), (3, 3), (None, None), (5, 5), (5, 5), (5, 5), (None, None), (6, 6)], key=str)
+
+
 def test_edited_passages_are_found_and_others_left(spark):
     rng = random.Random(3)
     items = [prose(rng, n, 5000) for n in (20, 35, 50)]
