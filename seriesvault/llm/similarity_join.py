@@ -27,8 +27,8 @@ from seriesvault.session import shared_dir
 CLASS_RATIO = 1.5
 #: Subsets beyond the number that linked sets can differ in; sets with more empty subsets than this also match by those.
 SPARE_SUBSETS = 2
-#: Cost of shuffling a shingle's share of subsets, in shingles scanned, and guessed bytes per shingle.
-SHUFFLE_COST, SHINGLE_BYTES = 200, 6
+#: Cost of shuffling a shingle's share of subsets, in shingles scanned.
+SHUFFLE_COST = 200
 #: Slices of the hash space over which the inverted lists of large sets are spread.
 SLICES = 16
 #: Shingles that one task compares at once.
@@ -141,8 +141,12 @@ def _links(rows: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def size_boundary(texts: DataFrame) -> int:
-    """The set size from which on scanning inverted lists is cheaper than shuffling subsets."""
-    size = F.octet_length("text") / SHINGLE_BYTES
+    """The set size from which on scanning inverted lists is cheaper than shuffling subsets.
+
+    At most SHUFFLE_COST sets are larger, as a text has no more shingles than words,
+    and at most one word more than blanks.
+    """
+    size = F.length("text") - F.length(F.translate("text", " \t\n\x0b\x0c\r", "")) + 1
     rows = texts.where(size >= 1).groupBy(F.floor(F.log2(size) * 4).alias("k")).agg(F.count(F.lit(1)).alias("n")).collect()
     large, boundary = 0, 1 << 40
     for k, n in sorted(((r["k"], r["n"]) for r in rows), reverse=True):
@@ -188,6 +192,25 @@ def _in_blocks(rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     return placed.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
 
 
+def _in_slices(sets: DataFrame) -> DataFrame:
+    """``(slice, i, j, node, items)``, placed so that each set that is ``above`` meets all others of its slice, in blocks of bounded size.
+
+    Others don't need to meet here, so the rows grow with their number and not with its square.
+    """
+    shingles = F.octet_length("items") / 8
+    blocks = sets.groupBy("slice").agg(
+        F.ceil(F.sum(F.when(F.col("above"), shingles)) / BLOCK_SHINGLES).cast("int").alias("upper"),
+        F.ceil(F.sum(shingles) / BLOCK_SHINGLES).cast("int").alias("all")).where("upper > 0")
+    sets = sets.join(F.broadcast(blocks), "slice")  # a row per slice
+
+    def place(rows: DataFrame, own: str, other: str, names: tuple[str, str]) -> DataFrame:
+        ends = F.pmod(F.hash("node"), F.col(own)).alias(names[0]), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(names[1])
+        return rows.select("slice", "node", "items", *ends)
+
+    placed = place(sets.where("above"), "upper", "all", ("i", "j")).unionByName(place(sets, "all", "upper", ("j", "i")))
+    return placed.repartition("slice", "i", "j").sortWithinPartitions("slice", "i", "j")
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """``(row, doc)`` for each row of ``docs``, kept so that every read finds the same numbers; ids may be null or repeated."""
     shared_dir(docs.sparkSession)
@@ -226,7 +249,7 @@ def _members(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         return _links(list(link_block(nodes, np.array([len(x) for x in sets]), [parities(x) for x in sets], percent, sets)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _grouped(batches, ["slice"]):
+        for table in _grouped(batches, ["slice", "i", "j"]):
             table = table.group_by("node").aggregate([("items", "min")])
             yield exact(table["node"].to_numpy(), _sets(table["items_min"]))
 
@@ -249,10 +272,10 @@ def _members(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
         .where("hub < last").select("node", "hub").distinct()
     )
     # Where two sets are linked, they are at least as similar in one slice.
-    large = (
-        described.select("node", F.posexplode("slices").alias("slice", "items")).where(F.octet_length("items") > 0)
-        .repartition("slice").sortWithinPartitions("slice").mapInArrow(scan, "node bigint, hub bigint")
-    )
+    sliced = described.where("slices is not null")
+    sliced = sliced.join(sliced.groupBy("node").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
+    sliced = sliced.select("node", (F.col("n_shingles") > boundary).alias("above"), F.posexplode("slices").alias("slice", "items"))
+    large = _in_slices(sliced.where(F.octet_length("items") > 0)).mapInArrow(scan, "node bigint, hub bigint")
     large = large.unionByName(large.select(F.col("hub").alias("node"), "hub"))
     candidates = small.unionByName(large).distinct()
 

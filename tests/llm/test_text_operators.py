@@ -59,6 +59,23 @@ def test_components_match_brute_force(spark):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_large_sets_meet_in_bounded_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", 40)
+    sets = [(0, n, n < 6, bytes(80)) for n in range(300)] + [(1, n, False, bytes(80)) for n in range(50)]
+    placed = similarity_join._in_slices(spark.createDataFrame(sets, "slice int, node long, above boolean, items binary")).collect()
+    blocks = {}
+    for row in placed:
+        blocks.setdefault((row["slice"], row["i"], row["j"]), set()).add(row["node"])
+    assert {k[0] for k in blocks} == {0} and max(map(len, blocks.values())) < 30
+    assert all(any({a, b} <= x for x in blocks.values()) for a in range(6) for b in range(300))
+
+
+def test_few_sets_are_above_the_boundary(spark):
+    texts = ["longword " * 500] * 150 + ["a " * 1100] * 500 + ["b " * 90] * 300
+    boundary = similarity_join.size_boundary(docs(spark, texts))
+    assert sum(len(t.split()) > boundary for t in texts) <= similarity_join.SHUFFLE_COST
+
+
 def test_near_duplicates_with_null_and_repeated_ids(spark):
     rng = random.Random(7)
     same, other, alone, lone = (prose(rng, 80) for _ in range(4))
