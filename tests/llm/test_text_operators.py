@@ -131,7 +131,16 @@ def test_repeated_site_lines_go_and_the_rest_stays(spark):
     kept = line_dedup.drop_boilerplate(docs(spark, texts))
     assert kept.columns == docs(spark, texts).columns
     found = {r["doc_id"]: r["text"] for r in kept.collect()}
-    assert found == {i: t.replace("menu of the site\n", "") if i < 8 else t for i, t in enumerate(texts)}
+    assert found == {i: t and re.sub("menu of the site\n?", "", t) for i, t in enumerate(texts)}
+
+
+def test_near_copies_of_a_page_keep_their_content(spark):
+    rng = random.Random(8)
+    copied = "\n".join(prose(rng, 40) for _ in range(4))
+    texts = [f"menu of the site\n{copied} copy {i}" for i in range(12)] + [f"menu of the site\n{prose(rng, 30)}" for _ in range(8)]
+    table = docs(spark, texts).selectExpr("nullif(doc_id, 0) doc_id", "text", "source")
+    found = [r["text"] for r in line_dedup.drop_boilerplate(table).collect()]
+    assert sorted(found) == sorted(t.removeprefix("menu of the site\n") for t in texts)
 
 
 def test_shards_are_even_and_slots_gapless(spark):
