@@ -3,8 +3,9 @@
 Addresses and numbers are found by pattern and check digits. Whoever knows a text
 without them can still guess them from terms that the corpus ties to them: a term
 discloses an entity if their pointwise mutual information comes close to all the
-information that the entity carries. Such terms near the entity become spans too,
-to be generalised as the entity itself is.
+information that the entity carries. As most entities occur once, this is also asked
+of what they have in common: their kind, and their mail domain or first digits. Such
+terms near the entity become spans too, to be generalised as the entity itself is.
 """
 
 from __future__ import annotations
@@ -29,8 +30,12 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-
 TERM = "term"
 #: Characters on either side of an entity in which terms are looked for, and a term's least length.
 CONTEXT_CHARS, TERM_CHARS = 40, 4
-#: Texts that must hold an entity with a term, and the share of the entity's information that a disclosing term gives.
-LEAST_TEXTS, DISCLOSED = 3, 0.8
+#: Texts without a tie to any entity that each term counts as having on top, and the share of the entity's information that a disclosing term gives.
+PRIOR_TEXTS, DISCLOSED = 1, 0.8
+#: Punctuation that may stand between a term and the white space around it.
+EDGE = r"[\p{P}\p{S}]{0,3}"
+#: What entities of a kind share with others: a mail domain, a network, an issuer, a dialling code.
+GROUPS = {"email": "@(.*)$", "ip": r"^([0-9]+\.[0-9]+)", "card": "^((?:[^0-9]*[0-9]){6})", "phone": "^((?:[^0-9]*[0-9]){4})"}
 #: Running totals are taken in blocks, as growing an array copies it.
 BLOCK = 1000
 
@@ -85,38 +90,49 @@ def entities(text: Column, kind: str) -> Column:
     return F.when(text.rlike(HINTS[kind]), spans).otherwise(F.array().cast(_SPAN))
 
 
-def _terms(text: Column, spans: Column) -> Column:
-    """Words around each span as ``(entity, term, start, end)``; words that the context's edge may cut are left out."""
+def _levels(kind: str, value: Column) -> Column:
+    """The entity itself, its group and its kind."""
+    group = F.lower(F.regexp_extract(value, GROUPS[kind], 1))
+    if kind in ("card", "phone"):
+        group = F.regexp_replace(group, "[^0-9]", "")
+    return F.array(F.concat(F.lit(f"{kind}="), value), F.concat(F.lit(f"{kind}:"), group), F.lit(kind))
+
+
+def _terms(text: Column, spans: Column, kind: str) -> Column:
+    """Words around each span as ``(levels, term, start, end)``, without punctuation; words that the context's edge cuts are left out."""
+    reach = CONTEXT_CHARS + 4  # a word that is cut, with the punctuation before it, begins or ends beyond the context
+
     def around(x: Column) -> Column:
-        low = F.greatest(x["start"] - CONTEXT_CHARS, F.lit(0))
+        low = F.greatest(x["start"] - reach, F.lit(0))
         sides = F.array(
             F.struct(low.alias("at"), F.substring(text, (low + 1).cast("int"), (x["start"] - low).cast("int")).alias("side")),
-            F.struct(x["end"].alias("at"), F.substring(text, (x["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS)).alias("side")))
+            F.struct(x["end"].alias("at"), F.substring(text, (x["end"] + 1).cast("int"), F.lit(reach)).alias("side")))
         words = F.flatten(F.transform(sides, lambda s: F.transform(
-            find_spans(s["side"], rf"(?<=[{SPACE}])[^{SPACE}]+(?=[{SPACE}])"),
-            lambda w: F.struct(x["value"].alias("entity"), w["value"].alias("term"), (w["start"] + s["at"]).alias("start"), (w["end"] + s["at"]).alias("end")))))
-        return F.filter(words, lambda w: (F.length(w["term"]) >= TERM_CHARS) & w["term"].rlike(r"^\p{L}+$"))
+            find_spans(s["side"], rf"(?<=(?:^|[{SPACE}]){EDGE})[\p{{L}}\p{{M}}]++(?={EDGE}(?:[{SPACE}]|$))"),
+            lambda w: F.struct(_levels(kind, x["value"]).alias("levels"), w["value"].alias("term"), (w["start"] + s["at"]).alias("start"), (w["end"] + s["at"]).alias("end")))))
+        return F.filter(words, lambda w: (F.length(w["term"]) >= TERM_CHARS) & (w["start"] >= x["start"] - CONTEXT_CHARS) & (w["end"] <= x["end"] + CONTEXT_CHARS))
 
     return F.flatten(F.transform(spans, around))
 
 
-def disclosing_terms(contexts: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(entity, term)`` where the term gives the entity away, counted over distinct texts.
+def disclosing_terms(contexts: DataFrame, entities_held: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(level, term)`` where the term gives the level of an entity away, counted over distinct texts.
 
-    ``contexts`` has a row for each entity and term near it in a text (``page``),
-    ``texts`` each text of the corpus.
+    ``contexts`` has a row for each level and term near it in a text (``page``),
+    ``entities_held`` each level in a text, ``texts`` each text of the corpus.
     """
     pages = texts.groupBy(F.xxhash64("text").alias("page")).agg(F.count(F.lit(1))).count()
-    pairs = contexts.select("entity", "term", "page").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= LEAST_TEXTS)
-    known = contexts.select("entity", "page").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    words = F.array_distinct(F.split("text", f"[{SPACE}]+"))
-    held = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    total = F.lit(float(max(pages, 2)))
-    shared = F.log2(total * F.col("both") / (F.col("with_entity") * F.greatest("with_term", "both")))
+    pairs = contexts.select("level", "term", "page").distinct().groupBy("level", "term").agg(F.count(F.lit(1)).alias("both"))
+    known = entities_held.select("level", "page").distinct().groupBy("level").agg(F.count(F.lit(1)).alias("with_level"))
+    words = F.array_distinct(F.split("text", rf"{EDGE}(?:[{SPACE}]+{EDGE}|$)|^[\p{{P}}\p{{S}}]{{1,3}}"))
+    held = texts.select(F.explode(words).alias("term")).where(F.length("term") >= TERM_CHARS)
+    held = held.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    share = F.col("with_level") / F.lit(float(max(pages, 2)))
+    given = (F.col("both") + PRIOR_TEXTS * share) / (F.greatest("with_term", "both") + PRIOR_TEXTS)
     return (
-        pairs.join(known, "entity").join(held, "term")
-        .where(shared >= DISCLOSED * F.log2(total / F.col("with_entity"))).where(F.col("with_entity") < total)
-        .select("entity", "term")
+        pairs.join(known, "level").join(held, "term")
+        .where((share < 1) & (F.log2(given / share) >= -DISCLOSED * F.log2(share)))
+        .select("level", "term")
     )
 
 
@@ -128,17 +144,23 @@ def sensitive_spans(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = rows.select("doc_id", "text", *[entities(F.col("text"), kind).alias(kind) for kind in PATTERNS])
-    spans = F.concat(*PATTERNS)
+    near = F.concat(*[_terms(F.col("text"), F.col(kind), kind) for kind in PATTERNS])
+
+    def levels_of(kind: str) -> Column:
+        return F.flatten(F.transform(kind, lambda x: _levels(kind, x["value"])))
+
+    levels = F.concat(*map(levels_of, PATTERNS))
+    some = F.size(F.concat(*PATTERNS)) > 0
     found = found.select(
-        "doc_id", F.xxhash64("text").alias("page"), *PATTERNS,
-        F.when(F.size(spans) > 0, _terms(F.col("text"), spans)).alias("near"),
+        "doc_id", F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("page"), *PATTERNS,
+        F.when(some, near).alias("near"), F.when(some, F.array_distinct(levels)).alias("levels"),
     ).checkpoint()
-    contexts = found.select("doc_id", "page", F.explode("near").alias("near")).select("doc_id", "page", "near.*")
+    contexts = found.select("id", "page", F.explode("near").alias("near")).select("id", "page", "near.*").withColumn("level", F.explode("levels")).drop("levels")
     terms = (
-        contexts.join(disclosing_terms(contexts, rows), ["entity", "term"]).groupBy("doc_id", "page")
+        contexts.join(disclosing_terms(contexts, found.select("page", F.explode("levels").alias("level")), rows), ["level", "term"]).groupBy("id", "page")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", F.col("term").alias("value")))).alias(TERM))
     )
-    return found.drop("near").join(terms, ["doc_id", "page"], "left").withColumn(TERM, F.coalesce(TERM, F.array().cast(_SPAN)))
+    return found.join(terms, ["id", "page"], "left").select("doc_id", "page", *PATTERNS, F.coalesce(TERM, F.array().cast(_SPAN)).alias(TERM))
 
 
 def generalise(text: Column, spans: dict[str, Column]) -> Column:

@@ -164,6 +164,14 @@ def test_personal_data_spans(spark):
     assert all(texts[i][s["start"] : s["end"]] == s["value"] for i, r in found.items() for k in disclosure.PATTERNS for s in r[k])
 
 
+def test_terms_that_give_a_mail_domain_away(spark):
+    rng = random.Random(9)
+    texts = [f"Miller, a{i}@acme.example wrote about {prose(rng, 9)}" for i in range(6)] + [f"they wrote about {prose(rng, 20)}" for _ in range(60)]
+    table = docs(spark, texts).selectExpr("nullif(doc_id, 0) doc_id", "text")  # addresses are made up
+    found = [[tuple(s) for s in r["term"]] for r in disclosure.sensitive_spans(table).collect()]
+    assert sorted(found) == [[]] * 60 + [[(0, 6, "Miller")]] * 6
+
+
 def test_quality_counts(spark):
     rows = {r["doc_id"]: r for r in quality_rules.judge(docs(spark, [*ODD, "a b c d e f\na b c d e # \n\na b c d e f"])).collect()}
     last = rows[len(ODD)]
