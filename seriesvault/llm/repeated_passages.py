@@ -31,6 +31,8 @@ PASSAGE, MARK = 200, 32
 BLOCK_BYTES, BLOCK_ROWS = 1 << 21, 10_000
 #: Ranges per partition, and sampled keys per range.
 RANGES, SAMPLES = 3, 20
+#: Join keys over which the rows of one mark are spread.
+SALTS = 8
 #: The last bits of a key spread the rows of one mark.
 SPREAD = (1 << 16) - 1
 
@@ -106,7 +108,8 @@ def repeated_marks(pages: DataFrame) -> DataFrame:
     spot = F.xxhash64("page", "first")
     repeated = marks.groupBy("mark").agg(F.min(spot).alias("low"), F.max(spot).alias("high")).where("low < high").select("mark")
     key = F.col("mark").bitwiseAND(F.lit(~SPREAD)).bitwiseOR(F.pmod(spot, F.lit(SPREAD + 1)))
-    found = marks.join(repeated, "mark").select(key.alias("key"), "page", "first", "n").distinct().checkpoint()
+    repeated = repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    found = marks.withColumn("salt", F.pmod(spot, F.lit(SALTS)).cast("int")).join(repeated, ["mark", "salt"]).select(key.alias("key"), "page", "first", "n").distinct().checkpoint()
     marks.unpersist()
     return found
 
@@ -120,10 +123,11 @@ def sampled_splitters(keys: DataFrame, ranges: int) -> np.ndarray:
 
 
 def compare_block(buckets: np.ndarray, keys: np.ndarray, pages: np.ndarray, firsts: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:
-    """Repeats among the passages of rows in the order of their keys: ``(page, start, end, hash)``.
+    """Repeats among the passages of rows in the order of their keys: ``(page, start, end, hash, repeated)``.
 
-    ``hash`` is null for what is repeated here. It is set for one of each equal passages
-    whose mark may also be in rows that aren't here: it is at an end of the block or of a bucket.
+    Besides what is ``repeated`` here, there is one of each equal passages
+    whose mark may also be in rows that aren't here: it is at an end of the block or of a bucket. Only these have the
+    same ``hash`` elsewhere if they are repeated there.
     """
     lengths = np.array(list(map(len, texts)))
     hashes = window_hashes(np.frombuffer(b"".join(texts), np.uint8), PASSAGE)
@@ -143,10 +147,11 @@ def compare_block(buckets: np.ndarray, keys: np.ndarray, pages: np.ndarray, firs
     first, last = np.append(runs, one), np.append(ends, one)
     start = firsts[row[first]] + at[first]
     end = firsts[row[last]] + at[last] + PASSAGE
-    known = np.append(np.zeros(len(runs), np.uint64), hashes[one]).view(np.int64)
+    own = mix(mix(pages[row[runs]].view(np.uint64)) + start[: len(runs)].astype(np.uint64))
     return pa.RecordBatch.from_arrays(
-        [pa.array(pages[row[first]]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(known, mask=np.arange(len(first)) < len(runs))],
-        ["page", "start", "end", "hash"])
+        [pa.array(pages[row[first]]), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(np.append(own, hashes[one]).view(np.int64)),
+         pa.array(np.arange(len(first)) < len(runs))],
+        ["page", "start", "end", "hash", "repeated"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +162,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeats(pages: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(page, start, end)`` for stretches of passages that occur elsewhere; they may overlap."""
+    """``(page, start, end)`` for stretches of passages that occur elsewhere; they may overlap.
+
+    ``texts`` has a row ``(page, text, copies)`` for each different text. All its columns are
+    asked for here, as later, so that Spark moves the texts once for both.
+    """
     marked = repeated_marks(pages)
     ranges = RANGES * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     splitters = sampled_splitters(marked, ranges)
@@ -174,10 +183,10 @@ def repeats(pages: DataFrame, texts: DataFrame) -> DataFrame:
                     ["bucket", "key", "page", "first", "passages"])
 
     by_page = marked.groupBy("page").agg(F.collect_list(F.struct("key", "first", "n")).alias("marks"))
-    passages = texts.join(by_page, "page").select("page", "text", "marks").mapInArrow(cut, "bucket int, key long, page long, first int, passages binary")
-    found = passages.repartition(ranges, "bucket").sortWithinPartitions("bucket", "key").mapInArrow(_compare, "page long, start int, end int, hash long").checkpoint()
-    across = found.where("hash is not null").groupBy("hash").agg(F.collect_list(F.struct("page", "start", "end")).alias("x")).where(F.size("x") > 1)
-    return found.where("hash is null").drop("hash").unionByName(across.select(F.explode("x").alias("x")).select("x.*"))
+    passages = texts.join(by_page, "page").select("page", "text", "copies", "marks").mapInArrow(cut, "bucket int, key long, page long, first int, passages binary")
+    found = passages.repartition(ranges, "bucket").sortWithinPartitions("bucket", "key").mapInArrow(_compare, "page long, start int, end int, hash long, repeated boolean")
+    across = found.groupBy("hash").agg(F.collect_list(F.struct("page", "start", "end")).alias("x"), F.max("repeated").alias("repeated"))
+    return across.where((F.size("x") > 1) | F.col("repeated")).select(F.explode("x").alias("x")).select("x.*")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,6 +65,6 @@ def test_blocks_are_compared_across_their_ends(spark):
     """A mark that is spread over blocks: each reports one of its equal passages for the others."""
     text = corpus()[10].encode()[:210]
     block = repeated_passages.compare_block(np.array([0, 0]), np.array([5 << 16, 5 << 16 | 3]), np.array([1, 2]), np.array([0, 40]), [text, text[3:] + b"abc"]).to_pydict()
-    here = [x[:3] for x in zip(block["page"], block["start"], block["end"], block["hash"]) if x[3] is None]
+    here = [x[:3] for x in zip(block["page"], block["start"], block["end"], block["repeated"]) if x[3]]
     assert here == [(1, 3, 210), (2, 40, 247)]
-    assert len({h for h in block["hash"] if h is not None}) == 11 + 3
+    assert len({h for h, here in zip(block["hash"], block["repeated"]) if not here}) == 11 + 3
