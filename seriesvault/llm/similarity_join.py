@@ -33,6 +33,8 @@ SHUFFLE_COST = 200
 SLICES = 16
 #: Shingles that one task compares at once.
 BLOCK_SHINGLES = 4_000_000
+#: Bits that tell most texts apart from those that are looked for.
+FILTER_BITS = 1 << 27
 
 _CLASSES = np.unique(np.ceil(CLASS_RATIO ** np.arange(90)).astype(np.int64))
 
@@ -188,7 +190,7 @@ def _in_blocks(rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
         .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "own", "other")
     )
     if texts is not None:
-        placed = texts.join(placed, "row")
+        placed = texts.join(placed, "page")
     return placed.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
 
 
@@ -211,15 +213,30 @@ def _in_slices(sets: DataFrame) -> DataFrame:
     return placed.repartition("slice", "i", "j").sortWithinPartitions("slice", "i", "j")
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``(row, doc)`` for each row of ``docs``, kept so that every read finds the same numbers; ids may be null or repeated."""
-    shared_dir(docs.sparkSession)
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).checkpoint()
+def _texts_of(texts: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row ``(page, text)`` for each ``page`` in ``pages``, by the hash of the text.
+
+    A bitmap of fixed size first leaves out most other texts, so these don't move.
+    """
+    bit = F.pmod("page", F.lit(FILTER_BITS)) + 1
+    rows = pages.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for row in rows:
+        bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    wanted = texts.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("page").to_numpy() % FILTER_BITS
+            yield batch.filter(pa.array((wanted.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    return texts.mapInArrow(sieve, "page bigint, text string").groupBy("page").agg(F.min("text").alias("text"))
 
 
-def _members(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """``(row, doc_id, n_shingles, hub)`` for numbered rows; linked rows have the same ``hub``, rows without words none."""
-    texts = rows.select("row", "doc.doc_id", "doc.text")
+def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``(doc_id, page, n_shingles, hub)`` per row of ``docs``; linked rows have the same ``hub``, rows without words none. ``page`` is the text's hash."""
+    shared_dir(docs.sparkSession)
+    texts = docs.select(F.xxhash64("text").alias("page"), "doc_id", "text")
     boundary = size_boundary(texts)
     large_from = boundary * percent // 100
 
@@ -240,10 +257,10 @@ def _members(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                 seen.add(node)
             offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column("page"), batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64)), pa.array(slices, pa.list_(pa.binary())),
                  pa.array(sketches, pa.binary())],
-                ["row", "doc_id", "node", "n_shingles", "keys", "slices", "sketch"])
+                ["page", "doc_id", "node", "n_shingles", "keys", "slices", "sketch"])
 
     def exact(nodes: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
         return _links(list(link_block(nodes, np.array([len(x) for x in sets]), [parities(x) for x in sets], percent, sets)))
@@ -262,7 +279,7 @@ def _members(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             yield exact(table["node"].to_numpy(), [shingle_set(t, shingle_words) for t in table["text"].to_pylist()])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"row bigint, doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>, sketch binary").checkpoint()
+    described = texts.mapInArrow(describe, f"page bigint, doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>, sketch binary").checkpoint()
 
     # Sets that share a subset gather under the least of them, so any two that can be linked meet under one hub.
     same_key = Window.partitionBy("key")
@@ -273,22 +290,22 @@ def _members(rows: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     )
     # Where two sets are linked, they are at least as similar in one slice.
     sliced = described.where("slices is not null")
-    sliced = sliced.join(sliced.groupBy("node").agg(F.min("row").alias("row")).select("row"), "row", "left_semi")
+    sliced = sliced.join(sliced.groupBy("node").agg(F.min("page").alias("page")).select("page"), "page", "left_semi")
     sliced = sliced.select("node", (F.col("n_shingles") > boundary).alias("above"), F.posexplode("slices").alias("slice", "items"))
     large = _in_slices(sliced.where(F.octet_length("items") > 0)).mapInArrow(scan, "node bigint, hub bigint")
     large = large.unionByName(large.select(F.col("hub").alias("node"), "hub"))
     candidates = small.unionByName(large).distinct()
 
     # One row for each different text.
-    one = described.where("sketch is not null").groupBy("node").agg(F.min(F.struct("row", "n_shingles", "sketch")).alias("d")).select("node", "d.*")
-    sifted = connected(_in_blocks(one.drop("row").join(candidates, "node").checkpoint()).mapInArrow(sift, "node bigint, hub bigint"))
+    one = described.where("sketch is not null").groupBy("node").agg(F.min(F.struct("page", "n_shingles", "sketch")).alias("d")).select("node", "d.*")
+    sifted = connected(_in_blocks(one.drop("page").join(candidates, "node").checkpoint()).mapInArrow(sift, "node bigint, hub bigint"))
     sifted = sifted.unionByName(sifted.select(F.col("hub").alias("node"), "hub").distinct())
 
     # Texts move rather than their sets, which are larger and can't be compressed.
     chosen = one.drop("sketch").join(sifted, "node").checkpoint()
-    links = _in_blocks(chosen, texts.drop("doc_id")).mapInArrow(verify, "node bigint, hub bigint")
+    links = _in_blocks(chosen, _texts_of(texts.drop("doc_id"), chosen)).mapInArrow(verify, "node bigint, hub bigint")
 
-    members = described.select("row", "doc_id", "node", "n_shingles")
+    members = described.select("doc_id", "page", "node", "n_shingles")
     return (
         members.where("node is not null").join(connected(links), "node", "left").withColumn("hub", F.coalesce("hub", "node"))
         .unionByName(members.where("node is null").withColumn("hub", F.lit(None).cast("bigint"))).drop("node")
@@ -303,7 +320,7 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
     none of them has one. Texts that are null or without words have no shingles and
     are linked with nothing. Sets are known by 64-bit hashes.
     """
-    members = _members(_numbered(docs.select("doc_id", "text")), shingle_words, percent)
+    members = _members(docs, shingle_words, percent)
     member = members.where("hub is not null")
     least = member.groupBy("hub").agg(F.min("doc_id").alias("component_id"))
     return (
@@ -317,11 +334,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     A row without an id is kept only where no row of its component has one.
     """
-    rows = _numbered(docs)
-    members = _members(rows, shingle_words, percent)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    kept = members.where("hub is not null").groupBy("hub").agg(first).select("first.row")
-    return rows.join(kept.unionByName(members.where("hub is null").select("row")), "row", "left_semi").select("doc.*")
+    members = _members(docs, shingle_words, percent).where("hub is not null")
+    alike = members.groupBy("hub", "page", F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("id")).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "page", "id", "copies")).alias("first")
+    kept = alike.groupBy("hub").agg(first).select("first.page", "first.id", "first.copies")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("page"), F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("id"))
+    found = rows.join(kept, ["page", "id"])
+    copies = found.where("copies > 1").groupBy("page", "id").agg(F.first("doc").alias("doc"))
+    wordless = docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    return found.where("copies = 1").select("doc").unionByName(copies.select("doc")).select("doc.*").unionByName(wordless)
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
