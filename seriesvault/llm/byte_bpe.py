@@ -52,7 +52,8 @@ class Vocabulary(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        ids = np.array(self.encoding.encode_ordinary(piece), dtype="<u4").tobytes()
+        # The usual call would split the piece again, which overflows the stack on millions of blanks.
+        ids = np.array(self.encoding._encode_single_piece(piece), dtype="<u4").tobytes()
         if len(piece) <= 64:
             self[piece] = ids
         return ids

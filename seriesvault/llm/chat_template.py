@@ -178,10 +178,7 @@ def fold(node: Apply) -> object:
 def parse(template: str) -> tuple:
     """The template's syntax tree, with constant branches resolved and constant text merged."""
     parts = re.split(r"(\{\{.*?\}\}|\{%.*?%\})", template, flags=re.S)
-    tree, rest = _block(parts, ())
-    if rest is not None:
-        raise TemplateError(f"unexpected {{% {rest} %}}")
-    return tree
+    return _block(parts, ())[0]
 
 
 def _block(parts: list[str], ends: tuple[str, ...]) -> tuple[tuple, str | None]:
@@ -204,7 +201,7 @@ def _block(parts: list[str], ends: tuple[str, ...]) -> tuple[tuple, str | None]:
             elif content == "for turn in turns":
                 nodes.append(For(_block(parts, ("endfor",))[0]))
             else:
-                return _merged(nodes), content
+                raise TemplateError(f"unexpected {{% {content} %}}")
     if ends:
         raise TemplateError(f"{{% {ends[-1]} %}} is missing")
     return _merged(nodes), None
@@ -223,6 +220,10 @@ def _branch(parts: list[str], test: str) -> list:
     return [If(condition, then, other)]
 
 
+def _text(value: object) -> str:
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def _merged(nodes: list) -> tuple:
     out: list = []
     for node in nodes:
@@ -230,7 +231,7 @@ def _merged(nodes: list) -> tuple:
             if node.value.value == "":
                 continue
             if out and isinstance(out[-1], Output) and isinstance(out[-1].value, Const):
-                out[-1] = Output(Const(out[-1].value.value + str(node.value.value)))
+                out[-1] = Output(Const(_text(out[-1].value.value) + _text(node.value.value)))
                 continue
         out.append(node)
     return tuple(out)
@@ -253,7 +254,7 @@ def _render(nodes: tuple, marked: bool = False) -> Callable[[Turn, list[Piece]],
         if isinstance(node, For):
             raise TemplateError("loops can't be nested or lie in another block")
         if isinstance(node, Output):
-            steps.append(lambda turn, out, value=_value(node.value): out.append((value(turn), marked)))
+            steps.append(lambda turn, out, value=_value(node.value): out.append((_text(value(turn)), marked)))
         elif isinstance(node, Generation):
             steps.append(_render(node.body, True))
         else:
@@ -284,7 +285,7 @@ def compile_template(template: str) -> ChatTemplate:
     around = [tree[: loops[0]], tree[loops[0] + 1 :]]
     if any(not isinstance(n, Output) or not isinstance(n.value, Const) for part in around for n in part):
         raise TemplateError("only constant text can stand outside the loop")
-    before, after = ("".join(str(n.value.value) for n in part) for part in around)
+    before, after = ("".join(_text(n.value.value) for n in part) for part in around)
     render = _render(tree[loops[0]].body)
 
     def turn(fields: Turn) -> list[Piece]:

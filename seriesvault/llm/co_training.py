@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from seriesvault.llm.shingles import mix, word_hashes
 
-#: Expected number of documents that the classifiers are fitted on, with and without labels.
-SAMPLE_DOCS = 12_000
+#: Expected number of documents with labels that the classifiers are fitted on, and of others.
+LABELLED_DOCS, OTHER_DOCS = 6_000, 8_000
 WORD_BINS, PAGE_BINS = 256, 64
 ROUNDS = 4
 #: Share of the unlabelled documents that a classifier labels per class and round, if it is this sure.
@@ -124,11 +124,16 @@ def _views(pdf: pd.DataFrame) -> list[np.ndarray]:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> CoTrained:
-    """Fits on a sample of about SAMPLE_DOCS documents, picked by a hash of doc_id; ``labels`` has ``(doc_id, quality)``."""
+    """Fits on about LABELLED_DOCS labelled documents and OTHER_DOCS others, picked by a hash of doc_id; ``labels`` has ``(doc_id, quality)``.
+
+    Both samples have a bound of their own, so few labels are all used however large the corpus is.
+    """
     place = F.pmod(F.xxhash64("doc_id", F.lit("quality sample")), F.lit(1 << 40)) / (1 << 40)
-    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
-    known = labels.where(place < share).groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
-    sample = docs.select("doc_id", "text", "source", "lang").where(place < share).join(known, "doc_id", "left")
+    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("quality"))
+    rows = docs.select("doc_id", "text", "source", "lang")
+    labelled = rows.join(F.broadcast(known.where(place < LABELLED_DOCS / max(known.count(), 1))), "doc_id")  # at most the sample
+    others = rows.where(place < OTHER_DOCS / max(docs.count(), 1)).join(known.select("doc_id"), "doc_id", "left_anti")
+    sample = labelled.unionByName(others.withColumn("quality", F.lit(None).cast("double")))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -11,19 +11,22 @@ edit distance in words.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: Edited words, per word of an item, up to which a passage counts as that item.
 MAX_EDITS = 0.2
-#: Items of fewer words identify nothing.
-MIN_WORDS = 6
+#: Items of fewer words than this are looked up word for word, and those of one or two, which any text may hold, not at all.
+MIN_WORDS, LEAST_WORDS = 6, 3
 TARGET_RECALL = 0.99
 #: Positions in a key, and keys per walk.
 SAMPLED, KEYS_PER_WALK, MAX_WALKS = 2, 8, 40
@@ -69,6 +72,15 @@ def window_keys(ids: np.ndarray, starts: np.ndarray, length: int, samples: np.nd
     return out.reshape(walks * keys, len(starts))
 
 
+def run_keys(ids: np.ndarray, length: int) -> np.ndarray:
+    """A key for each ``length`` consecutive ids."""
+    out = np.zeros(max(0, len(ids) - length + 1), np.uint64)
+    for i in range(length):
+        out = (out + ids[i : len(out) + i].astype(np.uint64) + np.uint64(1)) * _MIX
+        out = out ^ (out >> np.uint64(31))
+    return out
+
+
 def dense_windows(places: np.ndarray, count: int, length: int, end: int) -> np.ndarray:
     """Starts of the windows before ``end`` that hold at least ``count`` of the sorted places."""
     first, last = places[: len(places) - count + 1], places[count - 1 :]
@@ -91,23 +103,29 @@ def edit_distances(items: np.ndarray, texts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class BenchmarkIndex:
-    """Items by length, with the walks and sampled steps that reach the target recall."""
+    """Items by length, with the walks and sampled steps that reach the target recall. Items are known by their place in ``ids``."""
 
+    ids: list = field(default_factory=list)
     vocabulary: dict[str, int] = field(default_factory=dict)
     item_ids: dict[int, np.ndarray] = field(default_factory=dict)
     items: dict[int, np.ndarray] = field(default_factory=dict)
     samples: dict[int, np.ndarray] = field(default_factory=dict)
     #: Sorted keys with the number of the item that each belongs to.
     keys: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    #: Short items by their key, for each length.
+    short: dict[int, dict[int, list[int]]] = field(default_factory=dict)
 
     @classmethod
-    def build(cls, benchmark: list[tuple[int, str | None]]) -> BenchmarkIndex:
-        out, rng, by_length = cls(), np.random.default_rng(7), {}
-        for item_id, text in benchmark:
+    def build(cls, benchmark: list[tuple[object, str | None]]) -> BenchmarkIndex:
+        out, rng, by_length = cls(ids=[i for i, _ in benchmark]), np.random.default_rng(7), {}
+        for item, (_, text) in enumerate(benchmark):
             own = words(text)
-            if len(own) >= MIN_WORDS:
+            if len(own) >= LEAST_WORDS:
                 ids = [out.vocabulary.setdefault(w, len(out.vocabulary) + 1) for w in own]
-                by_length.setdefault(len(own), []).append((item_id, ids))
+                if len(own) >= MIN_WORDS:
+                    by_length.setdefault(len(own), []).append((item, ids))
+                else:
+                    out.short.setdefault(len(own), {}).setdefault(int(run_keys(np.array(ids), len(own))[0]), []).append(item)
         for length, own in sorted(by_length.items()):
             out.item_ids[length] = np.array([i for i, _ in own])
             out.items[length] = np.array([ids for _, ids in own])
@@ -127,6 +145,8 @@ class BenchmarkIndex:
         starts = np.arange(len(picked)) * length
         same = window_keys(picked.ravel(), starts, length, samples) == window_keys(edited.ravel(), starts, length, samples)
         recall = np.maximum.accumulate(same, axis=0).mean(axis=1)[KEYS_PER_WALK - 1 :: KEYS_PER_WALK]
+        if recall[-1] < TARGET_RECALL:
+            warnings.warn(f"items of {length} words are found with a recall of {recall[-1]:.3f} only", stacklevel=2)
         return samples[: int(np.searchsorted(recall, TARGET_RECALL)) + 1]
 
     def _edited(self, item: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -146,7 +166,11 @@ class BenchmarkIndex:
         return out
 
     def search(self, ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Yields ``(item id, start, edits)`` for windows of word ids; -1 separates texts, 0 is any word no item has."""
+        """Yields ``(item, start, edits)`` for windows of word ids; -1 separates texts, 0 is any word no item has."""
+        for length, known in self.short.items():
+            keys = run_keys(ids, length)
+            for at in np.flatnonzero(np.isin(keys, np.array(list(known), np.uint64))):
+                yield from ((item, int(at), 0) for item in known[int(keys[at])])
         if not self.items:
             return
         is_telling = self._telling_words(ids)
@@ -181,7 +205,7 @@ class BenchmarkIndex:
                 yield int(self.item_ids[length][item[i]]), int(at[i]), int(distance[i])
 
     def search_texts(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
-        """Yields ``(text number, item id, first word, edits)``, the best window for each text and item."""
+        """Yields ``(text number, item, first word, edits)``, the best window for each text and item."""
         # A passage that its text's end cuts off still fills a window.
         end = np.array([0] * allowed_edits(max(self.items, default=0)) + [-1], np.int32)
         find, block, sizes = self.vocabulary.get, [], []
@@ -208,20 +232,24 @@ def build_index(benchmark: DataFrame) -> BenchmarkIndex:
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """One row ``(doc_id, item_id, first_word, edits)`` per document row and item that it holds, at the closest window."""
+    """One row ``(doc_id, item_id, first_word, edits)`` per document row and item that it holds, at the closest window; null texts hold none."""
     shared = docs.sparkSession.sparkContext.broadcast(build_index(benchmark))
+    doc_type, item_type = (t.schema[c].dataType for t, c in ((docs, "doc_id"), (benchmark, "item_id")))
+    arrow_type = to_arrow_type(item_type)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            found = list(shared.value.search_texts(pdf["text"].tolist()))
-            rows = pd.DataFrame(found, columns=["row", "item_id", "first_word", "edits"], dtype="int64")
-            yield rows.assign(doc_id=pdf["doc_id"].to_numpy()[rows.pop("row")])
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(shared.value.search_texts(batch.column("text").to_pylist()))
+            row, item, at, edits = zip(*found, strict=True) if found else [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array([shared.value.ids[i] for i in item], arrow_type), pa.array(at, pa.int64()), pa.array(edits, pa.int64())],
+                ["doc_id", "item_id", "first_word", "edits"])
 
-    return docs.select("doc_id", "text").mapInPandas(search, "item_id bigint, first_word bigint, edits bigint, doc_id bigint").select("doc_id", "item_id", "first_word", "edits")
+    return docs.select("doc_id", "text").mapInArrow(search, f"doc_id {doc_type.simpleString()}, item_id {item_type.simpleString()}, first_word bigint, edits bigint")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no passage of the benchmark."""
+    """The rows of ``docs`` that hold no passage of the benchmark; null texts hold none."""
     shared = docs.sparkSession.sparkContext.broadcast(build_index(benchmark))
 
     @F.pandas_udf("boolean")

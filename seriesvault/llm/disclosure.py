@@ -29,7 +29,7 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 TERM = "term"
 #: Characters on either side of an entity in which terms are looked for, and a term's least length.
-CONTEXT_CHARS, TERM_CHARS = 40, 4
+CONTEXT_CHARS, TERM_CHARS = 40, 2
 #: Texts without a tie to any entity that each term counts as having on top, and the share of the entity's information that a disclosing term gives.
 PRIOR_TEXTS, DISCLOSED = 1, 0.8
 #: Punctuation that may stand between a term and the white space around it.
@@ -164,7 +164,7 @@ def sensitive_spans(docs: DataFrame) -> DataFrame:
 
 
 def generalise(text: Column, spans: dict[str, Column]) -> Column:
-    """The text with each span replaced by its kind in brackets; of overlapping spans the first counts."""
+    """The text with each span replaced by its kind in brackets; spans that overlap go as one, labelled as the first."""
     def label(kind: str) -> Callable[[Column], Column]:
         return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(f"[{kind.upper()}]").alias("as"))
 
@@ -173,11 +173,21 @@ def generalise(text: Column, spans: dict[str, Column]) -> Column:
 
     def step(done: Column, s: Column) -> Column:
         gap = F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int"))
-        return F.when(s["start"] < done["at"], done).otherwise(F.struct(F.concat(done["out"], gap, s["as"]).alias("out"), s["end"].alias("at")))
+        joined = F.struct(done["out"].alias("out"), F.greatest(done["at"], s["end"]).alias("at"))
+        return F.when(s["start"] < done["at"], joined).otherwise(F.struct(F.concat(done["out"], gap, s["as"]).alias("out"), s["end"].alias("at")))
 
     return F.aggregate(marked, start, step, lambda x: F.concat(x["out"], F.substring(text, (x["at"] + 1).cast("int"), F.length(text))))
 
 
+def sanitise(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with personal data, and the terms that give it away, replaced by their kind; null texts stay null."""
+    kinds = [*PATTERNS, TERM]
+    spans = sensitive_spans(docs).select(F.xxhash64("doc_id").alias("id"), "page", *kinds).dropDuplicates(["id", "page"])
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("page"))
+    clean = generalise(F.col("row.text"), {k: F.col(k) for k in kinds})
+    return rows.join(spans, ["id", "page"]).select(*[clean.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
+
+
 def document_disclosures(spark: SparkSession, root: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = sensitive_spans(spark.read.parquet(f"{root}/documents.parquet"))

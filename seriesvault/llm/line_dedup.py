@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from seriesvault.llm.similarity_join import similar_components
 
-#: Share of a site's pages from which on a line is boilerplate, and the least pages that hold it.
-MAX_RATIO, MIN_PAGES = 0.02, 5
+#: Share of a site's pages from which on a line is boilerplate. Two pages with a line in common may quote each other; from the third on it counts.
+MAX_RATIO, MIN_PAGES = 0.02, 3
 #: A page may be a near copy if more than this share of its characters is in lines that other pages hold too.
 SHARED = 0.5
 #: Lines of a site are spread over so many join keys.

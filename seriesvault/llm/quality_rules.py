@@ -88,10 +88,10 @@ def class_reference(described: DataFrame) -> DataFrame:
 
 
 def word_distances(docs: DataFrame, described: DataFrame) -> DataFrame:
-    """``(doc_id, page, word_distance)``: the common words of each text against those of its language."""
+    """``(id, page, lang, word_distance)``, with a hash as ``id``: the common words of each text against those of its language."""
     text = F.coalesce("text", F.lit(""))
     # The empty word counts the rows of a text, as repeated rows add up here.
-    words = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64(text).alias("page"), F.explode(F.concat(F.array(F.lit("")), text_words(text))).alias("word"))
+    words = docs.select(F.xxhash64("doc_id").alias("id"), F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64(text).alias("page"), F.explode(F.concat(F.array(F.lit("")), text_words(text))).alias("word"))
     total = described.groupBy("lang").agg(F.sum("n_words").alias("total"))
     frequent = F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})")
     reference = (
@@ -101,20 +101,20 @@ def word_distances(docs: DataFrame, described: DataFrame) -> DataFrame:
     rows = described.select("lang").distinct().select("lang", F.lit("").alias("word"), F.lit(0.0).alias("q"))
     reference = reference.unionByName(rows).checkpoint()  # COMMON_WORDS + 1 rows per language
     known = reference.groupBy("lang").agg(F.sum("q").alias("common"))
-    counts = words.join(F.broadcast(reference), ["lang", "word"]).groupBy("doc_id", "page", "lang", "word", "q").agg(F.count(F.lit(1)).alias("n"))
-    per_text = counts.groupBy("doc_id", "page", "lang").agg(
+    counts = words.join(F.broadcast(reference), ["lang", "word"]).groupBy("id", "page", "lang", "word", "q").agg(F.count(F.lit(1)).alias("n"))
+    per_text = counts.groupBy("id", "page", "lang").agg(
         F.max(F.when(F.col("word") == "", F.col("n"))).alias("copies"),
         F.collect_list(F.when(F.col("word") != "", F.struct("n", "q"))).alias("bins"),
     )
-    size = described.select("doc_id", "page", "n_words").distinct()
+    size = described.select(F.xxhash64("doc_id").alias("id"), "page", "lang", "n_words").distinct()
     share = lambda x: x["n"] / (F.col("copies") * F.col("n_words"))
     add = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
     # A common word that the text lacks adds half its share in the language.
     present = add(F.transform("bins", lambda x: divergence(share(x), x["q"]) - x["q"] / 2)) + F.col("common") / 2
     other = divergence(F.greatest(F.lit(0.0), 1 - add(F.transform("bins", share))), 1 - F.col("common"))
     return (
-        per_text.join(size, ["doc_id", "page"]).where("n_words > 0").join(F.broadcast(known), "lang")
-        .select("doc_id", "page", F.sqrt(F.greatest(F.lit(0.0), present + other)).alias("word_distance"))
+        per_text.join(size, ["id", "page", "lang"]).where("n_words > 0").join(F.broadcast(known), "lang")
+        .select("id", "page", "lang", F.sqrt(F.greatest(F.lit(0.0), present + other)).alias("word_distance"))
     )
 
 
@@ -122,14 +122,14 @@ def judge(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` with its counts, distances and whether to keep it.
 
     Rows without a language share one reference. A null or empty text has no
-    words and fails.
+    words and fails. Ids may be null or repeated.
     """
     shared_dir(docs.sparkSession)
     described = describe(docs).checkpoint()
     judged = (
         described.join(F.broadcast(class_reference(described)), "lang")  # a row per language
         .withColumn("class_distance", class_distances(described))
-        .join(word_distances(docs, described), ["doc_id", "page"], "left")
+        .withColumn("id", F.xxhash64("doc_id")).join(word_distances(docs, described), ["id", "page", "lang"], "left")
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     strange = ((F.col("n_words") >= CLASS_WORDS) & (F.col("class_distance") > MAX_CLASS_DISTANCE)) | (

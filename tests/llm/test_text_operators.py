@@ -188,7 +188,86 @@ def test_co_training_scores_unseen_documents(spark):
     assert sum(r["kept"] == good[r["doc_id"]] for r in rows) >= 0.95 * len(rows)
 
 
+def test_a_very_long_run_of_blanks_encodes(spark):
+    ranks = byte_bpe.read_ranks(byte_bpe.ranks_file())
+    row = byte_bpe.encode_texts(docs(spark, [" " * 2_000_000 + "x"]), ranks, read_back=True).first()
+    assert bytes(row["decoded"]) == b" " * 2_000_000 + b"x"
+
+
+def test_unknown_tags_and_truth_values_in_templates():
+    for bad in ("{% for turn in turns %}a{% typo %}b", "{% for turn in turns %}a{% endif %}", "{% endfor %}"):
+        with pytest.raises(chat_template.TemplateError):
+            chat_template.compile_template(bad)
+    render = chat_template.compile_template("{% for turn in turns %}{{ turn.role == 'user' }}{% endfor %}").turn
+    assert [render({"role": r, "text": ""}) for r in ("user", "x")] == [[("true", False)], [("false", False)]]
+
+
+def test_lines_of_a_small_site(spark):
+    texts = [f"menu of the site\nown text {i}" for i in range(4)]
+    assert sorted(r["text"] for r in line_dedup.drop_boilerplate(docs(spark, texts)).collect()) == [f"own text {i}" for i in range(4)]
+
+
+def test_short_items_and_text_ids(spark):
+    benchmark = spark.createDataFrame([("a", "Which bird sings best"), ("b", "the"), ("c", None)], "item_id string, text string")
+    texts = spark.createDataFrame([("x", "say which bird sings best now"), (None, "which bird sings"), ("y", "the")], "doc_id string, text string")
+    assert [tuple(r) for r in decontamination.contaminated_passages(texts, benchmark).collect()] == [("x", "a", 1, 0)]
+
+
+def test_recall_of_passages_with_the_most_edits(spark):
+    rng = random.Random(11)
+    items = [prose(rng, rng.choice([12, 30, 60]), 3000).split() for _ in range(200)]
+    texts = []
+    for item in items:
+        edited = list(item)
+        for i in rng.sample(range(len(item)), decontamination.allowed_edits(len(item))):
+            edited[i] = "changed"
+        texts.append(f"{prose(rng, 20)} {' '.join(edited)} {prose(rng, 20)}")
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated_passages(docs(spark, texts), benchmark).collect()}
+    assert len(found & {(i, i) for i in range(200)}) >= 194
+
+
+def test_few_labels_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(co_training, "OTHER_DOCS", 50)
+    rng = random.Random(12)
+    texts = [prose(rng, 40) if i % 2 else "BUY NOW!! " * 20 for i in range(2000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 2000, 67)], "doc_id long, quality int")
+    rows = co_training.score_quality(docs(spark, texts), labels).collect()
+    assert sum(r["kept"] == bool(r["doc_id"] % 2) for r in rows) >= 0.95 * len(rows)
+
+
+def test_word_rule_with_repeated_and_null_ids(spark):
+    rng = random.Random(13)
+    usual = [(i, prose(rng, 150, 30), "en") for i in range(30)]
+    strange = " ".join(f"odd{i}" for i in range(150))
+    rows = [*usual, (None, strange, "en"), (40, usual[0][1], "en"), (40, usual[0][1], "xx")]
+    judged = quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert len(judged) == len(rows)
+    assert [r["kept"] for r in judged if r["doc_id"] is None] == [False]
+
+
+def test_sanitised_texts(spark):
+    rng = random.Random(14)  # all names and addresses are made up
+    texts = [f"Kim, a{i}@acme.example wrote {prose(rng, 9)}" for i in range(6)] + [f"they wrote {prose(rng, 20)}" for _ in range(60)]
+    table = docs(spark, [*texts, None, "x@a.de x@a.de"])
+    clean = disclosure.sanitise(table)
+    assert clean.columns == table.columns
+    found = {r["doc_id"]: r["text"] for r in clean.collect()}
+    assert found[0] == texts[0].replace("Kim", "[TERM]").replace("a0@acme.example", "[EMAIL]")
+    assert found[6] == texts[6] and found[66] is None and found[67] == "[EMAIL] [EMAIL]"
+
+
+def test_overlapping_spans_go_as_one(spark):
+    span = "array<struct<start:bigint,end:bigint,value:string>>"
+    row = spark.range(1).selectExpr(f"cast(array(struct(1, 4, '')) as {span}) ip", f"cast(array(struct(3, 6, '')) as {span}) card", "'abcdefgh' text")
+    assert row.select(disclosure.generalise(row.text, {"ip": row.ip, "card": row.card})).first()[0] == "a[IP]gh"
+
+
 @pytest.mark.parametrize("operator", [
+    lambda d: byte_bpe.encode_texts(d, byte_bpe.read_ranks(byte_bpe.ranks_file())), disclosure.sanitise,
+    lambda d: decontamination.drop_contaminated(d, d.selectExpr("doc_id item_id", "text")),
+    lambda d: co_training.score_quality(d, d.selectExpr("doc_id", "1 quality")),
+    lambda d: chat_format.conversation_digests(d.selectExpr("doc_id conv_id", "doc_id turn", "lang role", "text")),
     language_id.keep_identified, line_dedup.drop_boilerplate, similarity_join.drop_near_duplicates, similarity_join.similar_components,
     sharding.assign_shards, disclosure.sensitive_spans, quality_rules.judge,
 ])
