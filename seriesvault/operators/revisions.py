@@ -143,13 +143,15 @@ def append_archive(archive: DataFrame, revised: DataFrame, run_ts) -> DataFrame:
     return numbered.select(*ARCHIVE_COLUMNS)
 
 
-def upsert_fact(fact: DataFrame, staged: DataFrame, run_ts, id_col: str = "fact_id") -> DataFrame:
+def upsert_fact(fact: DataFrame, staged: DataFrame, run_ts, id_col: str = "fact_id",
+                stamps: dict[str, object] | None = None) -> DataFrame:
     """Apply one value per cell from ``staged`` to ``fact``.
 
     Existing cells keep their id and retrieval_date and take the staged
     value, even NULL (presence decides, not ``coalesce``); new cells get ids
     above the fact's maximum by (series, date) and ``retrieval_date = run_ts``;
-    cells absent from ``staged`` are unchanged. Replaying is a no-op.
+    cells absent from ``staged`` are unchanged. Replaying is a no-op. ``stamps``
+    are columns of ``fact`` with the values that every staged cell takes.
     """
     from seriesvault.operators.keys import assign_keys, max_id
 
@@ -164,5 +166,8 @@ def upsert_fact(fact: DataFrame, staged: DataFrame, run_ts, id_col: str = "fact_
            .withColumn("retrieval_date", F.lit(run_ts).cast("timestamp")
                        if not hasattr(run_ts, "_jc") else run_ts.cast("timestamp")))
     numbered = assign_keys(new, ["series", "date"], id_col, start=max_id(fact, id_col))
+    for name, value in (stamps or {}).items():
+        kept = kept.withColumn(name, F.when(F.col("_in_s").isNotNull(), F.lit(value)).otherwise(F.col(name)))
+        numbered = numbered.withColumn(name, F.lit(value))
     cols = fact.columns
     return kept.select(*cols).unionByName(numbered.select(*cols))

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from seriesvault.functions.columns import (month_start, nan_to_null, series_area, series_measure,
                                            series_prefix, utc_instant, utc_wall_clock)
 from seriesvault.operators.runs import complete_runs
+from seriesvault.operators.universe import series_universe
 from seriesvault.plans.history import first_vs_latest, revision_log
 from seriesvault.plans.model import HistoryModel
 from seriesvault.sources.tables import Inputs
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return HistoryModel(Inputs(spark, root)).fact
+    """The current value of every cell. Ids and keys aren't needed here, so no row is numbered."""
+    return HistoryModel(Inputs(spark, root)).folded.select("series", "date", "data", F.col("first_at").alias("retrieval_date"))
 
 
 def months_before(date: str | Column, months: int) -> Column:
@@ -80,23 +82,28 @@ NATIONAL_AREA = "0000000"
 ALL_INDUSTRIES = "00000000"
 
 
-def _employees(fact: DataFrame) -> DataFrame:
+def _employees(spark: SparkSession, root: str) -> DataFrame:
+    """Employees by area and sector, for series that the code lists know."""
     prefix, measure = EH_EMPLOYEES
-    return fact.where(F.col("series_id").isNotNull() & (series_prefix("series") == prefix)
+    i = Inputs(spark, root)
+    lists = [i.code_list(kind) for kind in ("seasonal", "measure", "sector", "area")]
+    known = series_universe(i.registry.where(F.col("prefix") == prefix), *lists, with_ordinal=False)
+    fact = _fact(spark, root).join(known.select(F.col("series_code").alias("series")), "series", "left_semi")
+    return fact.where((series_prefix("series") == prefix)
                       & (series_measure("series") == measure) & F.col("data").isNotNull()
                       & (series_area("series") != NATIONAL_AREA))
 
 
 def sector_totals(spark: SparkSession, root: str) -> DataFrame:
     """Payroll employees summed over areas per industry sector and month."""
-    rows = _employees(_fact(spark, root)).withColumn("sector_code", F.substring("series", 11, 8))
+    rows = _employees(spark, root).withColumn("sector_code", F.substring("series", 11, 8))
     return rows.groupBy("sector_code", "date").agg(
         F.sum("data").alias("total"), F.count(F.lit(1)).alias("areas"))
 
 
 def top_growth_areas(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` areas with the fastest twelve-month employee growth at the latest month."""
-    rows = (_employees(_fact(spark, root))
+    rows = (_employees(spark, root)
             .where(F.substring("series", 11, 8) == ALL_INDUSTRIES)
             .select(series_area("series").alias("area_code"), "date", "data"))
     latest = rows.agg(F.max("date").alias("_l"))
@@ -244,3 +251,29 @@ def series_gaps(spark: SparkSession, root: str) -> DataFrame:
     joined = months.join(fact.withColumn("_present", F.lit(True)), ["series", "date"], "left")
     kind = F.when(F.col("_present").isNull(), "absent").when(F.col("data").isNull(), "null")
     return joined.select("series", "date", kind.alias("kind")).where(F.col("kind").isNotNull())
+
+
+def decompose(cells: DataFrame) -> DataFrame:
+    """``(series, date, data)`` with each month's trend, seasonal factor and adjusted value.
+
+    The trend is the mean over a year around the month, by calendar, so it needs thirteen
+    months with data above 0. A factor is the mean ratio of data to trend in that month
+    of the year, scaled so that a series' twelve factors average 1.
+    """
+    year = Window.partitionBy("series").orderBy("_m")
+    near, ends = year.rangeBetween(-5, 5), [year.rangeBetween(m, m) for m in (-6, 6)]
+    whole = F.count(F.when(F.col("data") > 0, 1)).over(year.rangeBetween(-6, 6)) == 13
+    total = F.sum("data").over(near) + sum(F.sum("data").over(w) / 2 for w in ends)
+    trended = cells.withColumn("_m", month_index("date")).withColumn("trend", F.when(whole, total / 12))
+    month = F.month("date").alias("_month")
+    raw = trended.where("trend is not null").groupBy("series", month).agg(F.avg(F.col("data") / F.col("trend")).alias("_raw"))
+    level = raw.groupBy("series").agg(F.avg("_raw").alias("_level"), F.count(F.lit(1)).alias("_n")).where("_n = 12")
+    factors = raw.join(level, "series").select("series", "_month", (F.col("_raw") / F.col("_level")).alias("factor"))
+    return (trended.withColumn("_month", F.month("date")).join(factors, ["series", "_month"], "left")
+            .select("series", "date", "data", "trend", "factor", (F.col("data") / F.col("factor")).alias("adjusted")))
+
+
+def seasonal_adjustment(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonally adjusts every unadjusted series, as most datasets publish no adjusted figures."""
+    unadjusted = _fact(spark, root).where(F.substring("series", 3, 1) == "U")
+    return decompose(unadjusted.select("series", "date", "data"))

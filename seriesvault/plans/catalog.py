@@ -16,7 +16,7 @@ from seriesvault.operators.runs import complete_runs
 from seriesvault.plans.model import CodeDimensions
 from seriesvault.plans.warehouse import Warehouse
 from seriesvault.session import new_work_dir
-from seriesvault.sources.tables import CODE_LISTS, Inputs
+from seriesvault.sources.tables import CODE_LISTS, FolderInputs, Inputs
 
 # Expected code width of each list, and whether its codes are all digits.
 CODE_RULES = {"seasonal": (1, False), "measure": (2, True), "sector": (8, True), "area": (7, True)}
@@ -93,7 +93,10 @@ def write_dimensions(wh: Warehouse, inputs: Inputs) -> None:
 
     Each dimension is read at its newest version, extended insert-only and
     written as the next version; a rerun over the same lists adds nothing.
+    Fails before it writes if a dataset lacks a list that it needs.
     """
+    if missing := missing_lists(inputs).orderBy("prefix", "list").collect():
+        raise ValueError("missing code lists: " + ", ".join(f"{r['prefix']} {r['list']}" for r in missing))
     current = {name: wh.read(name) for name in ("dim_series", "dim_area", "dim_measure",
                                                  "dim_sector")}
     built = CodeDimensions(inputs, current).tables()
@@ -109,6 +112,23 @@ def build_dimensions(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("dim_series")
 
 
+def dimension_members(wh: Warehouse) -> DataFrame:
+    """The members of all four code dimensions in one table; series have no label."""
+    columns = {"series": ("series_id", "series_code", None), **{k: (f"{k}_id", *CODE_LISTS[k]) for k in ("area", "measure", "sector")}}
+    return reduce(DataFrame.unionByName, [
+        wh.read(f"dim_{name}").select(
+            F.lit(name).alias("dimension"), F.col(member).alias("member_id"), "prefix", F.col(code).alias("code"),
+            (F.col(label) if label else F.lit(None).cast("string")).alias("label"))
+        for name, (member, code, label) in columns.items()])
+
+
+def build_dimensions_from_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all four dimensions from a registry file and a folder of code list files per dataset."""
+    wh = Warehouse(spark, new_work_dir(spark, "folders"))
+    write_dimensions(wh, FolderInputs(spark, folder))
+    return dimension_members(wh)
+
+
 def extend_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Build over datasets EH and UA, then over all: existing ids never change."""
     wh = Warehouse(spark, new_work_dir(spark, "extend"))
@@ -159,6 +179,13 @@ def _repeats(inputs: Inputs, kind: str) -> DataFrame:
         F.max("_c").alias("_n")).select(F.lit(kind).alias("list"), "prefix", "code", "label", "_n")
 
 
+def missing_lists(inputs: Inputs) -> DataFrame:
+    """``(list, prefix)`` for each dataset without rows in a list that it needs; only sectors may be absent."""
+    needed = F.explode(F.array(*map(F.lit, ("seasonal", "measure", "area")))).alias("list")
+    present = long_code_list(inputs).select("list", "prefix").distinct()
+    return inputs.registry.select(needed, "prefix").join(present, ["list", "prefix"], "left_anti")
+
+
 def code_list_problems(inputs: Inputs) -> DataFrame:
     """Every rule each listed code breaks, one row per (list, prefix, code, label, problem)."""
     codes = long_code_list(inputs)
@@ -185,10 +212,7 @@ def code_list_problems(inputs: Inputs) -> DataFrame:
     per_code = (flagged.select("list", "prefix", "code", "label",
                                F.explode("_problems").alias("problem"))
                 .where(F.col("problem").isNotNull()))
-    required = registry.crossJoin(F.broadcast(
-        inputs.spark.createDataFrame([(k,) for k in ("seasonal", "measure", "area")], "list string")))
-    present = codes.select("list", "prefix").distinct()
-    missing = (required.join(present, ["list", "prefix"], "left_anti")
+    missing = (missing_lists(inputs)
                .select("list", "prefix", F.lit(None).cast("string").alias("code"),
                        F.lit(None).cast("string").alias("label"),
                        F.lit("missing_list").alias("problem")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriesvault.functions.columns import nan_to_null
 from seriesvault.operators.revisions import collapse_staging as collapse
 from seriesvault.operators.revisions import revision_log as log_of
+from seriesvault.operators.revisions import value_revisions
 from seriesvault.operators.runs import complete_runs, earliness, runs_with_rows
 from seriesvault.plans.model import HistoryModel
 from seriesvault.plans.warehouse import Warehouse
@@ -23,24 +24,29 @@ def history_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, root: str) -> DataFrame:
-    """Fold every complete staged run into a new warehouse and return its fact.
+    """Fold every complete staged run into a new warehouse and return its fact."""
+    return build_history(spark, root, "history").read("fact")
+
+
+def build_history(spark: SparkSession, root: str, label: str, inputs: Inputs | None = None) -> Warehouse:
+    """A new warehouse with every complete staged run folded into it.
 
     The warehouse run writes, in order: dimensions, the archive of revised
     values, the extended calendar, and the fact last, which commits the run.
     The fact is laid out by series for key lookups.
     """
-    model = HistoryModel(Inputs(spark, root)).materialise()
-    wh = Warehouse(spark, new_work_dir(spark, "history"))
+    model = HistoryModel(inputs or Inputs(spark, root)).materialise()
+    wh = Warehouse(spark, new_work_dir(spark, label))
     run = wh.next_run()
     try:
         for name, df in model.code_dims.tables().items():
             wh.write(name, df, run)
         wh.write("archive", model.archive, run)
         wh.write("dim_date", model.dim_date, run)
-        wh.commit_fact(model.fact, run)
+        wh.commit_fact(model.applied_fact, run)
     finally:
         model.release()
-    return wh.read("fact")
+    return wh
 
 
 def revision_archive(spark: SparkSession, root: str) -> DataFrame:
@@ -167,11 +173,11 @@ def vintage_summary(spark: SparkSession, root: str) -> DataFrame:
 def series_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Series labels with coverage and revision counts from the fact and archive."""
     model = HistoryModel(Inputs(spark, root))
-    fact = model.fact.where(F.col("data").isNotNull())
+    fact = model.folded.where(F.col("data").isNotNull())
     coverage = fact.groupBy("series").agg(
         F.count(F.lit(1)).alias("months"), F.min("date").alias("first_date"),
         F.max("date").alias("last_date"))
-    revisions = model.archive.groupBy("series").agg(F.count(F.lit(1)).alias("revisions"))
+    revisions = value_revisions(model.pairs).groupBy("series").agg(F.count(F.lit(1)).alias("revisions"))
     s = model.code_dims.series.select("series_id", "series_code", "prefix", "sector_text",
                                       "measure_text")
     return (s.join(coverage, s.series_code == coverage.series, "left").drop("series")

@@ -144,7 +144,15 @@ class HistoryModel:
         calendar = self._calendar
         if calendar is None:
             calendar = dims.empty(self.inputs.spark, schemas.DIM_DATE)
-        return dims.extend_dates(calendar, self.folded)
+        return dims.extend_dates(calendar, self._dated)
+
+    @property
+    def _dated(self) -> DataFrame:
+        """Rows with their date and run; the fold only where it is kept anyway."""
+        if self._materialised or self._folded is not None:
+            return self.folded
+        rows = self.cells if self._cells is not None else self.rows
+        return rows.select("date", F.col("started_at").alias("first_at"), F.col("run_id").alias("first_run"))
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -154,9 +162,14 @@ class HistoryModel:
     @cached_property
     def fact(self) -> DataFrame:
         """One row per cell: latest value, five keys, id by (first run, series, date)."""
+        return self.applied_fact.select(*schemas.FACT_COLUMNS)
+
+    @cached_property
+    def applied_fact(self) -> DataFrame:
+        """The fact with the last run that delivered each cell, so that later loads know their place."""
         numbered = assign_keys(self.keyed, ["first_at", "first_run", "series", "date"], "fact_id")
-        return numbered.select(*[F.col(c) for c in schemas.FACT_COLUMNS if c != "retrieval_date"],
-                               F.col("first_at").alias("retrieval_date"))
+        return numbered.withColumnsRenamed({"first_at": "retrieval_date", "last_at": "applied_at", "last_run": "applied_run"}).select(
+            *schemas.APPLIED_FACT.fieldNames())
 
     @cached_property
     def archive(self) -> DataFrame:
@@ -180,9 +193,9 @@ class HistoryModel:
         revised = value_revisions(self.pairs).select(
             "series", "date", F.col("prev_data").alias("data"),
             F.col("started_at").alias("archivedate"), F.col("run_id").alias("_run"))
-        keys = self.keyed.select("series", "date", "series_id", "area_id", "sector_id",
-                                 "measure_id", "date_id", F.col("first_at").alias("retrieval_date"))
-        return revised.join(keys, ["series", "date"])
+        first = self.folded.select("series", "date", F.col("first_at").alias("retrieval_date"))
+        # Only revised cells get keys.
+        return dims.lookup_keys(revised.join(first, ["series", "date"]), self.code_dims.key_map, self.dim_date)
 
     def fact_with_prior_ids(self, prior: DataFrame) -> DataFrame:
         """This fact, keeping ``prior``'s fact_id for cells it already had.

@@ -34,10 +34,14 @@ def decode_responses(spark: SparkSession, root: str) -> DataFrame:
     return resp.decode_responses(Inputs(spark, root).responses)
 
 
+def parsed_dead_letters(inputs: Inputs) -> DataFrame:
+    """One row per series of each failed request, error redacted."""
+    return resp.dead_letters(resp.parse_responses(inputs.responses), ACCESS_KEYS)
+
+
 def dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Every series of each failed request, written as a table, error redacted."""
-    parsed = resp.parse_responses(Inputs(spark, root).responses)
-    letters = resp.dead_letters(parsed, ACCESS_KEYS)
+    letters = parsed_dead_letters(Inputs(spark, root))
     path = new_work_dir(spark, "dead_letters")
     letters.write.mode("overwrite").parquet(path)
     return spark.read.schema(schemas.DEAD_LETTERS).parquet(path)
@@ -45,18 +49,26 @@ def dead_letters(spark: SparkSession, root: str) -> DataFrame:
 
 def retry_batches(spark: SparkSession, root: str) -> DataFrame:
     """Failed series fed back into new request batches of fifty, each exactly once."""
-    parsed = resp.parse_responses(Inputs(spark, root).responses)
-    letters = resp.dead_letters(parsed, ACCESS_KEYS)
+    letters = parsed_dead_letters(Inputs(spark, root))
     return uni.batch_codes(letters.select("prefix", "series"))
 
 
+def parsed_responses(inputs: Inputs, runs: DataFrame) -> DataFrame:
+    """The responses of ``runs`` with their payloads parsed."""
+    return resp.parse_responses(inputs.responses.join(
+        runs.select("run_id", "started_at"), "run_id"))
+
+
 def decoded_rows(inputs: Inputs, runs: DataFrame) -> DataFrame:
-    """Good-payload points of ``runs`` as staged rows (position as line_no).
+    """Good-payload points of ``runs`` as staged rows (see :func:`asked_rows`)."""
+    return asked_rows(parsed_responses(inputs, runs))
+
+
+def asked_rows(parsed: DataFrame) -> DataFrame:
+    """Points of parsed payloads as staged rows (position as line_no).
 
     Points outside the years that their request asked for are dropped.
     """
-    parsed = resp.parse_responses(inputs.responses.join(
-        runs.select("run_id", "started_at"), "run_id"))
     parsed = parsed.withColumn("earliness", -F.unix_micros("requested_at"))
     points = resp.decode_points(parsed, keep=("run_id", "batch_id", "started_at",
                                               "start_year", "end_year", "earliness"))
@@ -97,8 +109,11 @@ def extract_rows(inputs: Inputs, prefix: str, years: tuple[int, int] | None = No
     are dropped. Columns: incubator_id, run_id, series, data, date, retrieval_date,
     plus batch_id, line_no and started_at for folding.
     """
-    runs = latest_complete_runs(inputs, prefix)
-    rows = decoded_rows(inputs, runs)
+    return _numbered_rows(parsed_responses(inputs, latest_complete_runs(inputs, prefix)), years)
+
+
+def _numbered_rows(parsed: DataFrame, years: tuple[int, int] | None) -> DataFrame:
+    rows = asked_rows(parsed)
     if years is not None:
         rows = rows.where(F.year("date").between(years[0], years[1]))
     numbered = assign_keys(rows, ["run_id", "batch_id", "series", "date"], "incubator_id")
@@ -111,11 +126,13 @@ EXTRACT_COLUMNS = ["incubator_id", "run_id", "series", "data", "date", "retrieva
 def _stage(wh: Warehouse, inputs: Inputs, prefix: str, run: int,
            years: tuple[int, int] | None = None) -> DataFrame:
     """Decode once, then replace staging and write the dead letters of the run."""
-    runs = latest_complete_runs(inputs, prefix)
-    parsed = resp.parse_responses(inputs.responses.join(runs.select("run_id"), "run_id"))
-    wh.write("dead_letters", resp.dead_letters(parsed, ACCESS_KEYS), run)
-    staged = extract_rows(inputs, prefix, years)
-    wh.write("staging", schemas.conform(staged, schemas.STAGING), run)
+    parsed = parsed_responses(inputs, latest_complete_runs(inputs, prefix)).persist()
+    try:
+        wh.write("dead_letters", resp.dead_letters(parsed, ACCESS_KEYS), run)
+        staged = _numbered_rows(parsed, years)  # numbering keeps the rows, so the payloads can go
+        wh.write("staging", schemas.conform(staged, schemas.STAGING), run)
+    finally:
+        parsed.unpersist()
     return staged
 
 
@@ -261,15 +278,23 @@ RUN_DATASET_TODAY = dt.date(2026, 12, 31)
 
 def run_dataset(spark: SparkSession, root: str, prefix: str = "UA", start_year: int = 2025,
                 end_year: int = 2026, today: dt.date = RUN_DATASET_TODAY) -> DataFrame:
-    """Validate the years, extract one dataset's latest complete run, refresh the fact."""
+    """Validate the years, extract one dataset's latest complete run, refresh the fact.
+
+    Cells and months of the staged history keep their ids.
+    """
     years = validate_years(start_year, end_year, today)
     i = Inputs(spark, root)
     wh = Warehouse(spark, new_work_dir(spark, "run"))
     run = wh.next_run()
     staged = _stage(wh, i, prefix, run, years)
-    model = _union_model(i, staged.select(*_ROW_COLUMNS)).materialise()
+    prior = HistoryModel(i).materialise()
     try:
-        _write_refresh(wh, model, model.fact, run)
+        model = _union_model(i, staged.select(*_ROW_COLUMNS), base=prior,
+                             calendar=prior.dim_date).materialise()
+        try:
+            _write_refresh(wh, model, model.fact_with_prior_ids(prior.fact), run)
+        finally:
+            model.release()
     finally:
-        model.release()
+        prior.release()
     return wh.read("fact")

@@ -23,6 +23,7 @@ This assumes a single writer per warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from seriesvault import schemas
 
@@ -84,15 +85,16 @@ class Warehouse:
         clustered(fact, ["series", "date"]).write.mode("overwrite").parquet(
             self.path("fact", run))
 
-    def read(self, table: str, before: int | None = None) -> DataFrame:
+    def read(self, table: str, before: int | None = None, schema: StructType | None = None) -> DataFrame:
         """The current content of ``table``.
 
         The archive is the union of its versions from committed runs; every
         other table is its newest version (for the fact: newest committed).
         ``before`` ignores versions from that run on, so a rerun never reads
-        a folder it is about to replace.
+        a folder it is about to replace. ``schema`` asks for other columns than
+        usual; those that were never written are NULL.
         """
-        schema = schemas.WAREHOUSE_TABLES.get(table)
+        schema = schema or schemas.WAREHOUSE_TABLES.get(table)
         limit = (lambda v: v < before) if before is not None else (lambda v: True)
         if table == "archive":
             committed = set(self.committed_runs())

@@ -59,6 +59,12 @@ FACT = T.StructType(
     [T.StructField("fact_id", T.LongType())] + _OBSERVATION + _KEYS
     + [T.StructField("retrieval_date", T.TimestampType())])
 
+# The fact as stored by loads that apply single runs: each cell knows the last run it took a value from.
+APPLIED_FACT = T.StructType(FACT.fields + [
+    T.StructField("applied_at", T.TimestampType()),
+    T.StructField("applied_run", T.LongType()),
+])
+
 ARCHIVE = T.StructType(
     [T.StructField("archive_id", T.LongType())] + _OBSERVATION + _KEYS
     + [T.StructField("retrieval_date", T.TimestampType()),

@@ -7,6 +7,7 @@ lazy; filters and projections applied later reach the Parquet scan.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +49,23 @@ def read_code_list(spark: SparkSession, root: str, kind: str) -> DataFrame:
                      F.col(label).cast("string"))
 
 
+#: Values come back as they were written: text may hold quotes (doubled), commas and line breaks, "" is empty, and nothing at all is NULL, for which no other text must stand.
+CSV_OPTIONS = {"header": True, "inferSchema": False, "multiLine": True, "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "\0",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.options(**CSV_OPTIONS).csv(path)
+
+
 def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
     """Registry from CSV: every column read as text and selected by header name."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return df.select(*REGISTRY_COLUMNS)
+    return read_csv(spark, path).select(*REGISTRY_COLUMNS)
 
 
 def read_code_list_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A code list from CSV without type inference, so '01' stays '01'."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = read_csv(spark, path)
     if kind == "area":
         return df.select(F.col("area_type_code").cast("int"),
                          *[F.col(c) for c in AREA_COLUMNS[2:]])
@@ -123,3 +132,42 @@ class Inputs:
     @property
     def responses(self) -> DataFrame:
         return self.table("responses")
+
+
+class OtherDatasets(Inputs):
+    """The same inputs without one dataset, as they were before it was added."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str):
+        super().__init__(spark, root)
+        self._prefix = prefix
+
+    @property
+    def registry(self) -> DataFrame:
+        return super().registry.where(F.col("prefix") != self._prefix)
+
+    def code_list(self, kind: str) -> DataFrame:
+        return super().code_list(kind).where(F.col("prefix") != self._prefix)
+
+
+class FolderInputs(Inputs):
+    """Registry and code lists from files: ``registry.csv`` and a folder per dataset, named by its prefix.
+
+    Every dataset's lists are looked up at once, so a missing one shows before anything
+    is built. A registry names few datasets.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root.rstrip("/"))
+        prefixes = [r["prefix"] for r in self.registry.select("prefix").collect()]
+        self._lists = [read_dataset_folder(spark, f"{self.root}/{p}", p) for p in prefixes]
+
+    @property
+    def registry(self) -> DataFrame:
+        return read_registry_csv(self.spark, f"{self.root}/registry.csv")
+
+    def code_list(self, kind: str) -> DataFrame:
+        code, label = CODE_LISTS[kind]
+        found = [x[kind] for x in self._lists if kind in x]
+        if not found:
+            return self.spark.createDataFrame([], f"prefix string, {code} string, {label} string")
+        return reduce(DataFrame.unionByName, found)

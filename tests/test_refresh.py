@@ -4,9 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from seriesvault.plans.responses import refresh_warehouse
+from seriesvault.plans.history import history_fact
+from seriesvault.plans.responses import extract_rows, latest_complete_runs, refresh_warehouse, run_dataset
 from seriesvault.plans.warehouse import Warehouse
 from seriesvault.session import new_work_dir
+from seriesvault.sources.tables import Inputs
 from tests.conftest import TABLES
 
 
@@ -43,3 +45,20 @@ def test_repeated_refresh_changes_nothing_and_late_runs_keep_newer_values(spark,
     revisions = ["series", "date", "archivedate"]
     assert wh.read("archive").select(revisions).distinct().count() == len(once[1])
     assert whole.read("archive").select(revisions).exceptAll(wh.read("archive").select(revisions)).count() == 0
+
+
+def test_ids_stay_when_an_early_run_brings_new_cells(spark, data_dir, tmp_path):
+    # The dataset's newest answers now belong to the very first run, so its new cells come before all others.
+    runs = spark.read.parquet(f"{data_dir}/load_runs.parquet")
+    last = latest_complete_runs(Inputs(spark, data_dir), "WH").first().run_id
+    for t in TABLES:
+        if t not in ("load_runs", "observations"):
+            os.symlink(f"{data_dir}/{t}.parquet", tmp_path / f"{t}.parquet")
+    new = extract_rows(Inputs(spark, data_dir), "WH", (2025, 2026)).agg(F.min("series")).first()[0]
+    spark.read.parquet(f"{data_dir}/observations.parquet").where(F.col("series") != new).write.parquet(str(tmp_path / "observations.parquet"))
+    early = F.when(F.col("run_id") == last, F.lit("2001-01-01").cast("timestamp")).otherwise(F.col("started_at"))
+    runs.withColumn("started_at", early).write.parquet(str(tmp_path / "load_runs.parquet"))
+    ids = lambda df: {(r.series, r.date): r.fact_id for r in df.select("series", "date", "fact_id").collect()}
+    before, after = ids(history_fact(spark, str(tmp_path))), ids(run_dataset(spark, str(tmp_path), "WH"))
+    assert len(after) > len(before) and before.items() <= after.items()
+    assert min(v for k, v in after.items() if k not in before) > max(before.values())
