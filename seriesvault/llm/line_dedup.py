@@ -54,7 +54,7 @@ def near_copies(pages: DataFrame) -> DataFrame:
     repeated = held.groupBy("host", "line").agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first < last")
     mostly = _holding(held, repeated).groupBy("id", "host", "page", "total").agg(F.sum("chars").alias("shared")).where(F.col("shared") > SHARED * F.col("total"))
     texts = pages.join(mostly.select("id", "page").distinct(), ["id", "page"], "left_semi").select(F.col("page").alias("doc_id"), "text")
-    return similar_components(texts, 5, 80).select(F.col("doc_id").alias("page"), F.col("component_id").alias("copy_of")).distinct()
+    return similar_components(texts.checkpoint(), 5, 80).select(F.col("doc_id").alias("page"), F.col("component_id").alias("copy_of")).distinct()
 
 
 def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:

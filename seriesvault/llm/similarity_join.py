@@ -68,9 +68,9 @@ def parities(items: np.ndarray) -> bytes:
     """A bit per bucket of a hashed set: whether it holds an odd number of items.
 
     Two sets differ in at least as many items as their bits do. The number of buckets
-    is a power of two, at least twice the set's size.
+    is a power of two, at least the set's size.
     """
-    buckets = 1 << max(6, (2 * len(items) - 1).bit_length())
+    buckets = 1 << max(6, (len(items) - 1).bit_length())
     odd = np.bincount((items & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -142,6 +142,11 @@ def _links(rows: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in rows], pa.int64()) for i in (0, 1)], ["node", "hub"])
 
 
+def _node(items: np.ndarray) -> int | None:
+    """One number for a set."""
+    return int(mix(items).sum(dtype=np.uint64).astype(np.int64)) if len(items) else None
+
+
 def size_boundary(texts: DataFrame) -> int:
     """The set size from which on scanning inverted lists is cheaper than shuffling subsets.
 
@@ -181,17 +186,15 @@ def connected(links: DataFrame) -> DataFrame:
     return links
 
 
-def _in_blocks(rows: DataFrame, texts: DataFrame | None = None) -> DataFrame:
-    """``rows`` placed so that any two under one ``hub`` meet in a block ``(hub, i, j)`` of bounded size, with their texts if given."""
+def _in_blocks(rows: DataFrame, contents: DataFrame, key: str) -> DataFrame:
+    """``rows`` placed so that any two under one ``hub`` meet in a block ``(hub, i, j)`` of bounded size, with their ``contents`` by ``key``."""
     blocks = rows.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     placed = (
         rows.join(blocks, "hub").withColumn("own", F.pmod(F.hash("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")}).drop("blocks", "own", "other")
     )
-    if texts is not None:
-        placed = texts.join(placed, "page")
-    return placed.repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+    return contents.join(placed, key).repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
 
 
 def _in_slices(sets: DataFrame) -> DataFrame:
@@ -240,27 +243,38 @@ def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     boundary = size_boundary(texts)
     large_from = boundary * percent // 100
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task send their subsets once
         for batch in batches:
-            nodes, sizes, keys, slices, sketches = [], [], [], [], []
+            nodes, keys = [], []
+            for text in batch.column("text").to_pylist():
+                items = shingle_set(text, shingle_words)
+                node = _node(items)
+                if node is not None and node not in seen and len(items) <= boundary:
+                    keys.append(subset_keys(items, percent).view(np.int64))
+                    nodes.append(np.full(len(keys[-1]), node))
+                seen.add(node)
+            if keys:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes)), pa.array(np.concatenate(keys))], ["node", "key"])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            nodes, sizes, slices, sketches = [], [], [], []
             for text in batch.column("text").to_pylist():
                 items = shingle_set(text, shingle_words)
-                node = int(mix(items).sum(dtype=np.uint64).astype(np.int64)) if len(items) else None
+                node = _node(items)
                 new = node is not None and node not in seen
                 nodes.append(node)
                 sizes.append(len(items))
-                keys.append(subset_keys(items, percent).view(np.int64) if new and len(items) <= boundary else np.zeros(0, np.int64))
                 cuts = np.searchsorted(items >> np.uint64(60), np.arange(1, SLICES)) if new and len(items) > large_from else None
                 slices.append([x.tobytes() for x in np.split(items, cuts)] if cuts is not None else None)
                 sketches.append(parities(items) if new else None)
                 seen.add(node)
-            offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page"), batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.ListArray.from_arrays(offsets, np.concatenate(keys) if keys else np.zeros(0, np.int64)), pa.array(slices, pa.list_(pa.binary())),
-                 pa.array(sketches, pa.binary())],
-                ["page", "doc_id", "node", "n_shingles", "keys", "slices", "sketch"])
+                 pa.array(slices, pa.list_(pa.binary())), pa.array(sketches, pa.binary())],
+                ["page", "doc_id", "node", "n_shingles", "slices", "sketch"])
 
     def exact(nodes: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
         return _links(list(link_block(nodes, np.array([len(x) for x in sets]), [parities(x) for x in sets], percent, sets)))
@@ -279,12 +293,12 @@ def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
             yield exact(table["node"].to_numpy(), [shingle_set(t, shingle_words) for t in table["text"].to_pylist()])
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    described = texts.mapInArrow(describe, f"page bigint, doc_id {id_type}, node bigint, n_shingles bigint, keys array<bigint>, slices array<binary>, sketch binary").checkpoint()
+    described = texts.mapInArrow(describe, f"page bigint, doc_id {id_type}, node bigint, n_shingles bigint, slices array<binary>, sketch binary").checkpoint()
 
     # Sets that share a subset gather under the least of them, so any two that can be linked meet under one hub.
     same_key = Window.partitionBy("key")
     small = (
-        described.select("node", F.explode("keys").alias("key"))
+        texts.select("text").mapInArrow(split, "node bigint, key bigint")
         .select("node", F.min("node").over(same_key).alias("hub"), F.max("node").over(same_key).alias("last"))
         .where("hub < last").select("node", "hub").distinct()
     )
@@ -298,12 +312,13 @@ def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
 
     # One row for each different text.
     one = described.where("sketch is not null").groupBy("node").agg(F.min(F.struct("page", "n_shingles", "sketch")).alias("d")).select("node", "d.*")
-    sifted = connected(_in_blocks(one.drop("page").join(candidates, "node").checkpoint()).mapInArrow(sift, "node bigint, hub bigint"))
+    placed = one.select("node", "n_shingles").join(candidates, "node").checkpoint()
+    sifted = connected(_in_blocks(placed, one.select("node", "sketch"), "node").mapInArrow(sift, "node bigint, hub bigint"))
     sifted = sifted.unionByName(sifted.select(F.col("hub").alias("node"), "hub").distinct())
 
     # Texts move rather than their sets, which are larger and can't be compressed.
     chosen = one.drop("sketch").join(sifted, "node").checkpoint()
-    links = _in_blocks(chosen, _texts_of(texts.drop("doc_id"), chosen)).mapInArrow(verify, "node bigint, hub bigint")
+    links = _in_blocks(chosen, _texts_of(texts.drop("doc_id"), chosen), "page").mapInArrow(verify, "node bigint, hub bigint")
 
     members = described.select("doc_id", "page", "node", "n_shingles")
     return (
