@@ -5,8 +5,8 @@ area lists. Request order is the nested loop seasonal > measure > sector >
 area (area fastest), each list ranked by code. The ordinal is computed
 arithmetically from per-list ranks, ``((s*M + m)*K + k)*A + a``, so no global
 sort of the universe is needed. Only the area list grows with the data; the
-other three are fixed-size code lists whose product is broadcast after a size
-check, so the join never funnels a whole dataset through the ``prefix`` key.
+other three are fixed-size code lists. Their product meets the areas by prefix and
+a salt, so the join never funnels a whole dataset through the ``prefix`` key.
 """
 
 from __future__ import annotations
