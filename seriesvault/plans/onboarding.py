@@ -30,6 +30,7 @@ def add_datasets(wh: Warehouse, inputs: Inputs) -> None:
     write_dimensions(wh, inputs)
     run = wh.next_run()
     key_map = code_key_map(*[wh.read(f"dim_{name}") for name in ("series", "area", "measure", "sector")])
+    wh.write("archive", wh.read("archive", before=run).limit(0), run)  # a stopped run's archive must not count with this one
     wh.commit_fact(fill_missing_keys(wh.read("fact", before=run, schema=schemas.APPLIED_FACT), key_map), run)
 
 

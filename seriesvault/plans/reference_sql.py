@@ -838,3 +838,35 @@ SELECT t AS table_name,
 FROM (VALUES ('dim_series'), ('dim_measure'), ('dim_area'), ('dim_sector'), ('dim_date'),
              ('staging'), ('fact'), ('archive')) v(t)
 """
+
+REPORTING_TABLE_SQL = f"""
+WITH f AS ({LOAD_HISTORY_SQL}), s AS ({BUILD_DIMENSIONS_SQL}), a AS ({DIM_AREA_BUILD_SQL}),
+     k AS ({DIM_SECTOR_BUILD_SQL}), m AS ({DIM_MEASURE_BUILD_SQL}), d AS ({DATE_DIMENSION_SQL})
+SELECT f.series, f.date, d.year, d.month_name, s.prefix_long, s.seasonal_desc, a.area_text, a.state,
+       k.sector_text, m.measure_text, f.data
+FROM f LEFT JOIN s USING (series_id) LEFT JOIN a USING (area_id) LEFT JOIN k USING (sector_id)
+LEFT JOIN m USING (measure_id) LEFT JOIN d USING (date_id)
+"""
+
+LOOKUP_BY_ANY_KEY_SQL = f"""
+WITH f AS ({LOAD_HISTORY_SQL}),
+keyed AS (UNPIVOT f ON series_id, area_id, sector_id, measure_id, date_id INTO NAME key_name VALUE key_id)
+SELECT key_name, key_id, fact_id, series, date, data FROM keyed
+QUALIFY key_id = max(key_id) OVER (PARTITION BY key_name)
+"""
+
+# The last complete full run of EH is treated as if it had not been completed.
+_COMPLETE = "WHERE status = 'complete'"
+_WITHOUT_LAST = _COMPLETE + """ AND run_id <> (
+  SELECT run_id FROM load_runs WHERE status = 'complete' AND prefix = 'EH' AND kind = 'full'
+  AND run_id IN (SELECT run_id FROM observations) ORDER BY started_at DESC, run_id DESC LIMIT 1)"""
+
+WITHDRAW_RUN_SQL = f"""
+WITH before AS ({LOAD_HISTORY_SQL}),
+f AS ({LOAD_HISTORY_SQL.replace(_COMPLETE, _WITHOUT_LAST)}),
+a AS ({REVISION_ARCHIVE_SQL.replace(_COMPLETE, _WITHOUT_LAST)})
+SELECT 'fact' AS table_name, before.fact_id, f.series, f.date, f.data, f.retrieval_date, NULL::TIMESTAMPTZ AS archivedate
+FROM f JOIN before USING (series, date)
+UNION ALL
+SELECT 'archive', NULL, series, date, data, retrieval_date, archivedate FROM a
+"""

@@ -11,6 +11,8 @@ same plan reads destroys it. So every write goes to a new version folder,
   committed runs, so a run stopped between its archive and its fact leaves
   nothing visible; rerunning reuses the same version number and replaces the
   orphaned archive folder.
+* An archive version marked with a withdrawn run holds the whole archive as it is
+  without that run, and stands for all versions before it.
 * Dimensions are insert-only, so their newest complete version is always
   safe to read.
 * A table that was never written reads as empty with its fixed schema, so
@@ -28,6 +30,7 @@ from pyspark.sql.types import StructType
 from seriesvault import schemas
 
 SUCCESS = "_SUCCESS"
+WITHDRAWN = "_withdrawn-"
 
 
 class Warehouse:
@@ -74,9 +77,27 @@ class Warehouse:
         if not self.committed_runs():
             self.commit_fact(self.spark.createDataFrame([], schemas.FACT), 0)
 
-    def write(self, table: str, df: DataFrame, version: int) -> None:
+    def write(self, table: str, df: DataFrame, version: int, **options: str) -> None:
         """Write one version of a table; a rerun of the same version replaces it."""
-        df.write.mode("overwrite").parquet(self.path(table, version))
+        df.write.mode("overwrite").options(**options).parquet(self.path(table, version))
+
+    def replace_archive(self, df: DataFrame, run: int, withdrawn: int) -> None:
+        """Write the whole archive as it is without the run ``withdrawn``; counts once ``run`` is committed."""
+        self.write("archive", df, run)
+        self._fs.create(self._Path(self.path("archive", run), f"{WITHDRAWN}{withdrawn}")).close()
+
+    def _withdrawals(self) -> dict[int, int]:
+        """Committed archive versions that replace earlier ones, and the run that each took out."""
+        found = {}
+        for version in set(self.versions("archive")) & set(self.committed_runs()):
+            for status in self._fs.listStatus(self._Path(self.path("archive", version))):
+                name = status.getPath().getName()
+                if name.startswith(WITHDRAWN):
+                    found[version] = int(name[len(WITHDRAWN):])
+        return found
+
+    def withdrawn_runs(self) -> set[int]:
+        return set(self._withdrawals().values())
 
     def commit_fact(self, fact: DataFrame, run: int) -> None:
         """Write the fact of ``run`` clustered by series; this commits the run."""
@@ -98,8 +119,9 @@ class Warehouse:
         limit = (lambda v: v < before) if before is not None else (lambda v: True)
         if table == "archive":
             committed = set(self.committed_runs())
+            first = max(filter(limit, self._withdrawals()), default=0)
             paths = [self.path(table, v) for v in self.versions(table)
-                     if v in committed and limit(v)]
+                     if v in committed and v >= first and limit(v)]
         else:
             versions = [v for v in self.versions(table) if limit(v)]
             paths = [self.path(table, versions[-1])] if versions else []
