@@ -870,3 +870,14 @@ FROM f JOIN before USING (series, date)
 UNION ALL
 SELECT 'archive', NULL, series, date, data, retrieval_date, archivedate FROM a
 """
+
+INCREMENTAL_REFRESH_SQL = f"""
+WITH before AS ({LOAD_HISTORY_SQL}), after AS ({REFRESH_LATEST_SQL}),
+cells AS (
+  SELECT left(a.series, 2) AS prefix, year(a.date)::INT AS year, b.series IS NULL AS is_new,
+         b.series IS NOT NULL AND (a.data IS DISTINCT FROM b.data OR a.retrieval_date IS DISTINCT FROM b.retrieval_date) AS changed
+  FROM after a LEFT JOIN before b ON a.series = b.series AND a.date = b.date)
+SELECT prefix, year, count(*) AS rows, count(*) FILTER (is_new) AS new_rows, count(*) FILTER (changed) AS changed_rows,
+       bool_or(is_new OR changed) AS rewritten
+FROM cells GROUP BY prefix, year
+"""
