@@ -881,3 +881,20 @@ SELECT prefix, year, count(*) AS rows, count(*) FILTER (is_new) AS new_rows, cou
        bool_or(is_new OR changed) AS rewritten
 FROM cells GROUP BY prefix, year
 """
+
+HISTORY_REPAIR_PLAN_SQL = f"""
+WITH fact AS ({REFRESH_LATEST_SQL}), u AS ({SERIES_UNIVERSE_SQL}),
+held AS (SELECT DISTINCT u.prefix, u.ordinal, f.series, year(f.date) AS year
+         FROM fact f JOIN u ON u.series_code = f.series WHERE f.series_id IS NOT NULL),
+span AS (SELECT prefix, greatest(min(year), 1990) AS lo, max(year) AS hi FROM held GROUP BY prefix),
+years AS (SELECT prefix, lo, hi, unnest(range(lo, hi + 1)) AS year FROM span),
+windows AS (SELECT prefix, year, lo + (year - lo) // 11 * 11 AS start_year,
+                   least(lo + (year - lo) // 11 * 11 + 10, hi) AS end_year FROM years),
+lost AS (SELECT DISTINCT s.prefix, s.series, s.ordinal, w.start_year, w.end_year
+         FROM (SELECT DISTINCT prefix, series, ordinal FROM held) s JOIN windows w USING (prefix)
+         WHERE NOT EXISTS (SELECT 1 FROM held h WHERE h.series = s.series AND h.year = w.year)),
+cut AS (SELECT *, (row_number() OVER (PARTITION BY prefix, start_year ORDER BY ordinal) - 1) // 50 AS part FROM lost)
+SELECT prefix, (row_number() OVER (PARTITION BY prefix ORDER BY start_year, part) - 1)::BIGINT AS batch_id,
+       start_year::INT AS start_year, end_year::INT AS end_year, list(series ORDER BY ordinal) AS series
+FROM cut GROUP BY prefix, start_year, end_year, part
+"""
