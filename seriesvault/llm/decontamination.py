@@ -83,7 +83,7 @@ def run_keys(ids: np.ndarray, length: int) -> np.ndarray:
 
 def dense_windows(places: np.ndarray, count: int, length: int, end: int) -> np.ndarray:
     """Starts of the windows before ``end`` that hold at least ``count`` of the sorted places."""
-    first, last = places[: len(places) - count + 1], places[count - 1 :]
+    first, last = places[: max(0, len(places) - count + 1)], places[count - 1 :]
     near = last - first < length
     low, high = np.maximum(last[near] - length + 1, 0), np.minimum(first[near], end - length) + 1
     sizes = np.maximum(high - low, 0)

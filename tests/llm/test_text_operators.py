@@ -213,6 +213,13 @@ def test_short_items_and_text_ids(spark):
     assert [tuple(r) for r in decontamination.contaminated_passages(texts, benchmark).collect()] == [("x", "a", 1, 0)]
 
 
+def test_a_short_text_searched_alone_for_a_passage():
+    item = " ".join(f"word{i}" for i in range(30))
+    index = decontamination.BenchmarkIndex.build([(1, item)])
+    for n in range(31):
+        assert list(index.search_texts([" ".join(item.split()[:n]) + " and more" * 30])) == ([(0, 0, 0, 30 - n)] if n >= 24 else [])
+
+
 def test_recall_of_passages_with_the_most_edits(spark):
     rng = random.Random(11)
     items = [prose(rng, rng.choice([12, 30, 60]), 3000).split() for _ in range(200)]
