@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from seriesvault.operators.revisions import (consecutive_vintages, detect_revisions,
                                              fold_cells, upsert_fact, value_revisions)
+from seriesvault.operators.runs import run_cells
 from tests.conftest import utc
 
 D = dt.datetime(2024, 1, 1)
@@ -87,3 +88,11 @@ def test_bucketed_lag_matches_brute_force(spark):
         for prev, cur in zip([None] + ordered, ordered):
             expected[(cell, cur[0])] = prev[0] if prev else None
     assert got == expected
+
+
+def test_vintages_are_dealt_out_by_cell_once(spark):
+    rows = spark.createDataFrame([(1, 0, 0, "s", D, 1.0, T1, 0), (2, 0, 0, "s", D, 2.0, T2, 0)], ROW)
+    pairs = consecutive_vintages(run_cells(rows))
+    assert [r.prev_data for r in pairs.orderBy("run_id").collect()] == [None, 1.0]
+    plan = pairs.groupBy("series", "date").count()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
