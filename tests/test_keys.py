@@ -9,6 +9,13 @@ def test_assign_keys_equals_global_row_number(spark):
     assert all(r.id == r.k + 11 for r in out.collect())
 
 
+def test_numbered_rows_are_read_by_column(spark):
+    df = spark.range(100).selectExpr("id AS k", "repeat('x', 100) AS wide")
+    numbers = assign_keys(df, ["k"], "id").select("id")
+    assert "wide" not in numbers._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in numbers.collect()) == list(range(1, 101))
+
+
 def test_assign_keys_bounded_path(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
     out = assign_keys(df, ["k"], "id", bounded=True)
