@@ -153,7 +153,7 @@ def vintage_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per complete run: rows, cells, new, changed and unchanged cells, missing values."""
     i = Inputs(spark, root)
     model = HistoryModel(i)
-    rows_per_run = model.rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
+    rows_per_run = i.observations.groupBy("run_id").agg(F.count(F.lit(1)).alias("rows"))
     pairs = model.pairs
     changed = ~F.col("data").eqNullSafe(F.col("prev_data")) & F.col("prev_run_id").isNotNull()
     per_run = pairs.groupBy("run_id").agg(
