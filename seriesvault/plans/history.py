@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from seriesvault.functions.columns import nan_to_null
 from seriesvault.operators.revisions import collapse_staging as collapse
 from seriesvault.operators.revisions import revision_log as log_of
-from seriesvault.operators.revisions import value_revisions
-from seriesvault.operators.runs import complete_runs, earliness, runs_with_rows
+from seriesvault.operators.revisions import is_value_revision
+from seriesvault.operators.runs import complete_runs, earliness, runs_with_rows, with_runs
 from seriesvault.plans.model import HistoryModel
 from seriesvault.plans.warehouse import Warehouse
 from seriesvault.session import new_work_dir
@@ -135,10 +135,10 @@ def revised_between_loads(spark: SparkSession, root: str) -> DataFrame:
               .withColumn("_load", F.when(F.col("started_at") == F.col("_t2"), "new")
                           .when(F.col("started_at") == F.col("_t1"), "old"))
               .where(F.col("_load").isNotNull()).select("run_id", "prefix", "_load"))
-    rows = obs.select("run_id", "batch_id", "line_no", "series", "date",
-                      nan_to_null("data").alias("data"), earliness()).join(picked, "run_id")
+    rows = with_runs(obs.select("run_id", "batch_id", "line_no", "series", "date",
+                                nan_to_null("data").alias("data"), earliness()), picked)
     order = F.struct("run_id", "batch_id", "line_no", "earliness")
-    per_load = rows.groupBy("prefix", "series", "date").agg(
+    per_load = rows.repartition("series", "date").groupBy("prefix", "series", "date").agg(
         F.max_by(F.when(F.col("_load") == "old", F.col("data")),
                  F.when(F.col("_load") == "old", order)).alias("old_data"),
         F.max_by(F.when(F.col("_load") == "new", F.col("data")),
@@ -173,15 +173,17 @@ def vintage_summary(spark: SparkSession, root: str) -> DataFrame:
 def series_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Series labels with coverage and revision counts from the fact and archive."""
     model = HistoryModel(Inputs(spark, root))
-    fact = model.folded.where(F.col("data").isNotNull())
-    coverage = fact.groupBy("series").agg(
-        F.count(F.lit(1)).alias("months"), F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"))
-    revisions = value_revisions(model.pairs).groupBy("series").agg(F.count(F.lit(1)).alias("revisions"))
+    # A series' months and revisions are counted cell by cell, in one pass over the vintages.
+    cells = model.pairs.groupBy("series", "date").agg(
+        F.max_by("data", F.struct("started_at", "run_id")).alias("data"),
+        F.count(F.when(is_value_revision(), 1)).alias("_revisions"))
+    held = F.when(F.col("data").isNotNull(), F.col("date"))
+    counts = cells.groupBy("series").agg(
+        F.count(held).alias("months"), F.min(held).alias("first_date"), F.max(held).alias("last_date"),
+        F.sum("_revisions").alias("revisions"))
     s = model.code_dims.series.select("series_id", "series_code", "prefix", "sector_text",
                                       "measure_text")
-    return (s.join(coverage, s.series_code == coverage.series, "left").drop("series")
-            .join(revisions, s.series_code == revisions.series, "left").drop("series")
+    return (s.join(counts, s.series_code == counts.series, "left").drop("series")
             .fillna(0, ["months", "revisions"])
             .select("series_id", "series_code", "prefix", "sector_text", "measure_text",
                     F.col("months").cast("long"), "first_date", "last_date",
