@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from seriesvault.functions.columns import (month_start, nan_to_null, series_area, series_measure,
                                            series_prefix, utc_instant, utc_wall_clock)
-from seriesvault.operators.runs import complete_runs
+from seriesvault.operators.revisions import value_revisions
+from seriesvault.operators.runs import complete_runs, with_runs
 from seriesvault.operators.universe import series_universe
 from seriesvault.plans.history import first_vs_latest, revision_log
 from seriesvault.plans.model import HistoryModel
@@ -179,17 +180,14 @@ def revision_quantiles_by_lag(spark: SparkSession, root: str, accuracy: int = 10
     A revision's lag is the number of UTC calendar months between the run that
     first published the cell and the run that revised it, so early revisions
     (lag 0-2) separate from annual benchmark revisions (lag 12 and up). The
-    first publication per cell is an aggregation on the cell key joined back
-    to the revisions on that key; sketches bound each group's memory as in
-    ``revision_quantiles``.
+    first publication is found where the cell's vintages are; sketches bound
+    each group's memory as in ``revision_quantiles``.
     """
-    pairs = HistoryModel(Inputs(spark, root)).pairs
-    first = pairs.groupBy("series", "date").agg(F.min("started_at").alias("first_at"))
-    log = revision_log(spark, root).where(F.col("old_data").isNotNull()
-                                          & F.col("new_data").isNotNull()
-                                          & (F.col("old_data") != 0))
-    rows = log.select("series", "date", "revised_at", "change", "old_data").join(
-        first, ["series", "date"])
+    of_cell = Window.partitionBy("series", "date").orderBy("started_at", "run_id")
+    pairs = HistoryModel(Inputs(spark, root)).pairs.withColumn("first_at", F.first("started_at").over(of_cell))
+    rows = value_revisions(pairs).where(F.col("prev_data") != 0).select(
+        "series", F.col("started_at").alias("revised_at"), "first_at",
+        (F.col("data") - F.col("prev_data")).alias("change"), F.col("prev_data").alias("old_data"))
     lag = month_index(utc_wall_clock("revised_at")) - month_index(utc_wall_clock("first_at"))
     rel = F.abs("change") / F.abs("old_data")
     q = F.percentile_approx(rel, [0.5, 0.9, 0.99], accuracy)
@@ -219,7 +217,7 @@ def approx_distinct_series(spark: SparkSession, root: str, rsd: float = 0.01) ->
     utc = utc_wall_clock("started_at")
     runs = i.load_runs.select("run_id", "prefix", "kind",
                               month_start(F.year(utc), F.month(utc)).alias("month"))
-    rows = i.observations.select("run_id", "series").join(runs, "run_id")
+    rows = with_runs(i.observations.select("run_id", "series"), runs)
     return rows.groupBy("prefix", "kind", "month").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("series", rsd).alias("distinct_series"))
