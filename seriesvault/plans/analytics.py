@@ -1,8 +1,8 @@
 """Analytical jobs over the current fact and the revision history.
 
-Calendar offsets ("the same series one month earlier") are equi-joins on
-(series, shifted date) rather than row lags, so missing months are never
-skipped over and each join distributes on the full cell key.
+Calendar offsets ("the same series one month earlier") are found by date, not by
+row lags, so missing months are never skipped over. They are looked for among the
+series' own months, of which there are few, so the fact is derived only once.
 """
 
 from __future__ import annotations
@@ -32,14 +32,14 @@ def months_before(date: str | Column, months: int) -> Column:
 
 def change_over(fact: DataFrame, months: int, prev_name: str) -> DataFrame:
     """Each fact row beside the same series' row ``months`` calendar months earlier."""
-    cur = fact.select("series", "date", "data")
-    prev = fact.select("series", F.col("date").alias("_pdate"), F.col("data").alias(prev_name))
-    joined = cur.join(prev, (cur.series == prev.series)
-                      & (months_before(cur.date, months) == prev._pdate), "left")
+    cur = fact.select("series", "date", "data").repartition("series").withColumn("_m", month_index("date"))
+    month = Window.partitionBy("series").orderBy("_m").rangeBetween(-months, -months)
+    earlier = F.filter(F.collect_list(F.struct("date", "data")).over(month), lambda r: r["date"] == months_before("date", months))
+    prev = F.when(F.col("series").isNotNull(), F.get("_earlier", F.lit(0))["data"])
+    beside = cur.withColumn("_earlier", earlier).withColumn(prev_name, prev)
     change = F.col("data") - F.col(prev_name)
     pct = F.when(F.col(prev_name) != 0, F.lit(100.0) * change / F.col(prev_name))
-    return joined.select(cur.series, cur.date, "data", prev_name, change.alias("change"),
-                         pct.alias("pct_change"))
+    return beside.select("series", "date", "data", prev_name, change.alias("change"), pct.alias("pct_change"))
 
 
 def monthly_change(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Physical-plan checks: JVM-side operators, partial aggregation, pushed filters."""
 
-from seriesvault.plans import history, storage
+from seriesvault.plans import analytics, history, storage
 from seriesvault.plans.model import HistoryModel
 from seriesvault.sources.tables import Inputs
+from tests.helpers import rows_of
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 
@@ -24,15 +25,17 @@ def test_fold_combines_before_the_shuffle(spark, data_dir):
     assert "partial_max_by" in plan and "partial_min" in plan
 
 
+def test_changes_fold_the_rows_once(spark, data_dir):
+    for job in (analytics.monthly_change, analytics.yearly_change):
+        assert _plan(job(spark, data_dir)).count("partial_max_by") == 1
+
+
 def test_clustered_lookup_pushes_the_range_into_the_scan(spark, data_dir):
     plan = _plan(storage.write_clustered(spark, data_dir))
     assert "PushedFilters: [IsNotNull(series), GreaterThanOrEqual(series,EHU01), LessThan(series,EHU02)]" in plan
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
-    from seriesvault.plans import analytics
-    from tests.helpers import rows_of
-
     jobs = (analytics.publication_lag, analytics.approx_distinct_series, storage.year_window)
     utc = [rows_of(job(spark, data_dir)) for job in jobs]
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
