@@ -238,17 +238,18 @@ def publication_lag(spark: SparkSession, root: str) -> DataFrame:
 def series_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months absent or empty inside each series' span of non-NULL data.
 
-    The span is expanded into its months per series (bounded by the span's
-    length) and compared with the fact by a join on the full cell key.
+    A series' dates are gathered, of which there is one a month, and taken
+    from the months of its span.
     """
-    fact = _fact(spark, root).select("series", "date", "data")
-    spans = (fact.where(F.col("data").isNotNull()).groupBy("series")
-             .agg(F.min("date").alias("_lo"), F.max("date").alias("_hi")))
-    months = spans.select("series", F.explode(F.sequence(
-        "_lo", "_hi", F.make_ym_interval(F.lit(0), F.lit(1)))).alias("date"))
-    joined = months.join(fact.withColumn("_present", F.lit(True)), ["series", "date"], "left")
-    kind = F.when(F.col("_present").isNull(), "absent").when(F.col("data").isNull(), "null")
-    return joined.select("series", "date", kind.alias("kind")).where(F.col("kind").isNotNull())
+    has_data = F.col("data").isNotNull()
+    known = F.col("series").isNotNull()
+    spans = _fact(spark, root).groupBy("series").agg(
+        F.min(F.when(has_data, F.col("date"))).alias("_lo"), F.max(F.when(has_data, F.col("date"))).alias("_hi"),
+        F.collect_list(F.when(known & has_data, F.col("date"))).alias("_held"),
+        F.collect_list(F.when(known & ~has_data, F.col("date"))).alias("_null"))
+    span = F.sequence("_lo", "_hi", F.make_ym_interval(F.lit(0), F.lit(1)))
+    gaps = spans.where(F.col("_lo").isNotNull()).select("series", "_null", F.explode(F.array_except(span, "_held")).alias("date"))
+    return gaps.select("series", "date", F.when(F.array_contains("_null", F.col("date")), "null").otherwise("absent").alias("kind"))
 
 
 def decompose(cells: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ def test_fold_combines_before_the_shuffle(spark, data_dir):
     assert "partial_max_by" in plan and "partial_min" in plan
 
 
-def test_changes_fold_the_rows_once(spark, data_dir):
-    for job in (analytics.monthly_change, analytics.yearly_change):
+def test_changes_and_gaps_fold_the_rows_once(spark, data_dir):
+    for job in (analytics.monthly_change, analytics.yearly_change, analytics.series_gaps):
         assert _plan(job(spark, data_dir)).count("partial_max_by") == 1
 
 
