@@ -30,6 +30,10 @@ def test_changes_and_gaps_fold_the_rows_once(spark, data_dir):
         assert _plan(job(spark, data_dir)).count("partial_max_by") == 1
 
 
+def test_revised_values_come_from_one_pass_over_the_rows(spark, data_dir):
+    assert _plan(HistoryModel(Inputs(spark, data_dir))._revised).count("partial_max_by") == 1
+
+
 def test_clustered_lookup_pushes_the_range_into_the_scan(spark, data_dir):
     plan = _plan(storage.write_clustered(spark, data_dir))
     assert "PushedFilters: [IsNotNull(series), GreaterThanOrEqual(series,EHU01), LessThan(series,EHU02)]" in plan
