@@ -34,6 +34,13 @@ def test_revised_values_come_from_one_pass_over_the_rows(spark, data_dir):
     assert _plan(HistoryModel(Inputs(spark, data_dir))._revised).count("partial_max_by") == 1
 
 
+def test_values_are_numbered_like_the_fact(spark, data_dir):
+    model = HistoryModel(Inputs(spark, data_dir))
+    values = model.numbered_values
+    assert "area_id" not in values.columns
+    assert rows_of(values) == rows_of(model.fact.select(*values.columns))
+
+
 def test_clustered_lookup_pushes_the_range_into_the_scan(spark, data_dir):
     plan = _plan(storage.write_clustered(spark, data_dir))
     assert "PushedFilters: [IsNotNull(series), GreaterThanOrEqual(series,EHU01), LessThan(series,EHU02)]" in plan
