@@ -87,35 +87,36 @@ def class_reference(described: DataFrame) -> DataFrame:
     return described.groupBy("lang").agg(*[(F.sum(c) / F.greatest(F.sum("chars"), F.lit(1))).alias(f"{c}_share") for c in bins])
 
 
-def word_distances(docs: DataFrame, described: DataFrame) -> DataFrame:
-    """``(id, page, lang, word_distance)``, with a hash as ``id``: the common words of each text against those of its language."""
-    text = F.coalesce("text", F.lit(""))
-    # The empty word counts the rows of a text, as repeated rows add up here.
-    words = docs.select(F.xxhash64("doc_id").alias("id"), F.coalesce("lang", F.lit("")).alias("lang"), F.xxhash64(text).alias("page"), F.explode(F.concat(F.array(F.lit("")), text_words(text))).alias("word"))
+def word_reference(docs: DataFrame, described: DataFrame) -> DataFrame:
+    """``(lang, common)``: at most COMMON_WORDS words of each language, as structs of ``word`` and its share ``q``."""
+    words = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(text_words(F.col("text"))).alias("word"))
     total = described.groupBy("lang").agg(F.sum("n_words").alias("total"))
     frequent = F.expr(f"approx_top_k(word, {COMMON_WORDS}, {TRACKED_WORDS})")
-    reference = (
-        words.where("word != ''").groupBy("lang").agg(frequent.alias("top")).select("lang", F.explode("top").alias("top"))
-        .join(total, "lang").select("lang", F.col("top.item").alias("word"), (F.col("top.count") / F.col("total")).alias("q"))
-    )
-    rows = described.select("lang").distinct().select("lang", F.lit("").alias("word"), F.lit(0.0).alias("q"))
-    reference = reference.unionByName(rows).checkpoint()  # COMMON_WORDS + 1 rows per language
-    known = reference.groupBy("lang").agg(F.sum("q").alias("common"))
-    counts = words.join(F.broadcast(reference), ["lang", "word"]).groupBy("id", "page", "lang", "word", "q").agg(F.count(F.lit(1)).alias("n"))
-    per_text = counts.groupBy("id", "page", "lang").agg(
-        F.max(F.when(F.col("word") == "", F.col("n"))).alias("copies"),
-        F.collect_list(F.when(F.col("word") != "", F.struct("n", "q"))).alias("bins"),
-    )
-    size = described.select(F.xxhash64("doc_id").alias("id"), "page", "lang", "n_words").distinct()
-    share = lambda x: x["n"] / (F.col("copies") * F.col("n_words"))
+    found = words.groupBy("lang").agg(frequent.alias("top")).join(total, "lang")
+    share = lambda x: F.struct(x["item"].alias("word"), (x["count"] / F.col("total")).alias("q"))
+    return found.select("lang", F.transform("top", share).alias("common")).checkpoint()
+
+
+def word_distances(docs: DataFrame, described: DataFrame) -> DataFrame:
+    """``(id, page, lang, word_distance)``, with a hash as ``id``: the common words of each text against those of its language.
+
+    Words are counted where their text is, so none of them moves.
+    """
+    text = F.coalesce("text", F.lit(""))
+    keys = [F.xxhash64("doc_id").alias("id"), F.xxhash64(text).alias("page"), "lang"]
+    texts = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(F.broadcast(word_reference(docs, described)), "lang")
     add = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
-    # A common word that the text lacks adds half its share in the language.
-    present = add(F.transform("bins", lambda x: divergence(share(x), x["q"]) - x["q"] / 2)) + F.col("common") / 2
-    other = divergence(F.greatest(F.lit(0.0), 1 - add(F.transform("bins", share))), 1 - F.col("common"))
-    return (
-        per_text.join(size, ["id", "page", "lang"]).where("n_words > 0").join(F.broadcast(known), "lang")
-        .select("id", "page", "lang", F.sqrt(F.greatest(F.lit(0.0), present + other)).alias("word_distance"))
-    )
+
+    def distance(words: Column) -> Column:
+        n = lambda word: F.size(words) - F.size(F.array_remove(words, word))
+        bins = F.transform("common", lambda c: F.struct((n(c["word"]) / F.size(words)).alias("p"), c["q"].alias("q")))
+        known = add(F.transform("common", lambda c: c["q"]))
+        return let(bins, lambda b: F.sqrt(F.greatest(F.lit(0.0), (
+            add(F.transform(b, lambda x: divergence(x["p"], x["q"])))
+            + divergence(F.greatest(F.lit(0.0), 1 - add(F.transform(b, lambda x: x["p"]))), 1 - known)))))
+
+    measured = let(text_words(text), lambda w: F.when(F.size(w) > 0, distance(w)))
+    return texts.select(*keys, measured.alias("word_distance")).distinct()
 
 
 def judge(docs: DataFrame) -> DataFrame:

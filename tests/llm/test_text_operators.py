@@ -1,6 +1,7 @@
 """Small hand-made rows against brute force, exact round trips and held-out accuracy. All texts are made up."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -179,6 +180,17 @@ def test_quality_counts(spark):
     assert not rows[0]["kept"] and rows[len(ODD) - 1]["base_failed"]
 
 
+def test_common_words_are_counted_where_their_text_is(spark):
+    rows = docs(spark, ["a b a a", "b b b b", None])
+    quality_rules.shared_dir(spark)
+    measured = quality_rules.word_distances(rows, quality_rules.describe(rows))
+    assert "Generate" not in measured._jdf.queryExecution().executedPlan().toString()
+    # Of all words, a has 3 in 8 and b 5 in 8.
+    part = lambda p, q: sum(x * math.log2(2 * x / (p + q)) for x in (p, q) if x) / 2
+    want = sorted(math.sqrt(part(p, 3 / 8) + part(1 - p, 5 / 8)) for p in (3 / 4, 0))
+    assert sorted(r["word_distance"] for r in measured.where("word_distance is not null").collect()) == pytest.approx(want)
+
+
 def test_co_training_scores_unseen_documents(spark):
     rng = random.Random(6)
     good = [i % 3 > 0 for i in range(300)]
