@@ -36,3 +36,16 @@ def test_insert_if_absent_is_null_safe_and_stable(spark):
     again = insert_if_absent(out, incoming, ["measure_code", "measure_text", "prefix"],
                              "measure_id", ["prefix", "measure_code", "measure_text"])
     assert sorted(again.collect()) == sorted(out.collect())
+
+
+def test_lookups_leave_the_rows_where_they_are(spark, data_dir):
+    from seriesvault.operators.dimensions import lookup_keys
+    from seriesvault.plans.model import CodeDimensions
+    from seriesvault.sources.tables import Inputs
+
+    rows = spark.range(100).selectExpr("'EHU' AS series", "timestamp_ntz'2024-01-01' AS date")
+    # Its size isn't known before it is built, as for a calendar of a large history.
+    calendar = rows.groupBy(F.col("date").alias("date_full")).agg(F.max(F.length("series")).cast("long").alias("date_id"))
+    found = lookup_keys(rows, CodeDimensions(Inputs(spark, data_dir)).key_map, calendar)
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r.series_id, r.date_id) for r in found.collect()} == {(None, 3)}
