@@ -13,7 +13,7 @@ texts are then compared in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ SHUFFLE_COST = 200
 SLICES = 16
 #: Shingles that one task compares at once.
 BLOCK_SHINGLES = 4_000_000
+#: Bits of a subset's key. Keys only nominate candidates, so shorter ones are safe, and smaller when they move.
+KEY_BITS = 48
 #: Bits that tell most texts apart from those that are looked for.
 FILTER_BITS = 1 << 27
 
@@ -216,22 +218,32 @@ def _in_slices(sets: DataFrame) -> DataFrame:
     return placed.repartition("slice", "i", "j").sortWithinPartitions("slice", "i", "j")
 
 
-def _texts_of(texts: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row ``(page, text)`` for each ``page`` in ``pages``, by the hash of the text.
-
-    A bitmap of fixed size first leaves out most other texts, so these don't move.
-    """
+def _page_filter(pages: DataFrame) -> Callable[[pa.Array], pa.Array]:
+    """Tells of pages whether they may be among ``pages``: all that are, and few others, by a bitmap of fixed size."""
     bit = F.pmod("page", F.lit(FILTER_BITS)) + 1
     rows = pages.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
     bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
     for row in rows:
         bits[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    wanted = texts.sparkSession.sparkContext.broadcast(bits.ravel())
+    wanted = pages.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def may_hold(page: pa.Array) -> pa.Array:
+        at = page.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array((wanted.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    return may_hold
+
+
+def _texts_of(texts: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row ``(page, text)`` for each ``page`` in ``pages``, by the hash of the text.
+
+    Most other texts are left out first, so these don't move.
+    """
+    may_hold = _page_filter(pages)
 
     def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("page").to_numpy() % FILTER_BITS
-            yield batch.filter(pa.array((wanted.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+            yield batch.filter(may_hold(batch.column("page")))
 
     return texts.mapInArrow(sieve, "page bigint, text string").groupBy("page").agg(F.min("text").alias("text"))
 
@@ -251,7 +263,7 @@ def _members(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
                 items = shingle_set(text, shingle_words)
                 node = _node(items)
                 if node is not None and node not in seen and len(items) <= boundary:
-                    keys.append(subset_keys(items, percent).view(np.int64))
+                    keys.append((subset_keys(items, percent) >> np.uint64(64 - KEY_BITS)).view(np.int64))
                     nodes.append(np.full(len(keys[-1]), node))
                 seen.add(node)
             if keys:
@@ -347,17 +359,21 @@ def similar_components(docs: DataFrame, shingle_words: int = 4, percent: int = 8
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of ``docs`` for each component, that of the least ``doc_id``, and every row without words.
 
-    A row without an id is kept only where no row of its component has one.
+    A row without an id is kept only where no row of its component has one. Most rows
+    are alone in theirs and stay where they are; only others move to be chosen from.
     """
     members = _members(docs, shingle_words, percent).where("hub is not null")
     alike = members.groupBy("hub", "page", F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("id")).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "page", "id", "copies")).alias("first")
-    kept = alike.groupBy("hub").agg(first).select("first.page", "first.id", "first.copies")
-    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("page"), F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("id"))
-    found = rows.join(kept, ["page", "id"])
+    hubs = alike.groupBy("hub").agg(first, F.sum("copies").alias("rows"))
+    kept = hubs.select("first.page", "first.id", "first.copies")
+    has_company = F.arrow_udf(_page_filter(alike.join(hubs.where("rows > 1").select("hub"), "hub").select("page")), "boolean")
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("page"), F.coalesce(F.xxhash64("doc_id"), F.lit(0)).alias("id"), has_words.alias("has_words"))
+    rows = rows.withColumn("moves", F.col("has_words") & has_company("page"))
+    found = rows.where("moves").select("doc", "page", "id").join(kept, ["page", "id"])
     copies = found.where("copies > 1").groupBy("page", "id").agg(F.first("doc").alias("doc"))
-    wordless = docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return found.where("copies = 1").select("doc").unionByName(copies.select("doc")).select("doc.*").unionByName(wordless)
+    return rows.where("not moves").select("doc").unionByName(found.where("copies = 1").select("doc")).unionByName(copies.select("doc")).select("doc.*")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
